@@ -40,7 +40,7 @@ def book_code_lookup(book_map: DataFrame) -> DataFrame:
 
 def book_key(col: str = "book_id"):
     """Normalise a string book id to the canonical decimal text of its number (null if not numeric)."""
-    return F.try_cast(F.col(col), "long").cast("string")
+    return F.col(col).try_cast("long").cast("string")
 
 
 def book_catalog(books: DataFrame, genres: DataFrame, book_map: DataFrame) -> DataFrame:

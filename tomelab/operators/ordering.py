@@ -4,6 +4,8 @@ A window partitioned by a hot key sends that key's rows to one task.  Here rows
 range-partitioned on (group, order) so a hot group spans many tasks; each task numbers
 its rows locally (``monotonically_increasing_id`` after a sort within the partition),
 and a small per-(task, group) count table supplies the offsets of earlier tasks.
+The tagged rows are written once to the checkpoint folder, which fixes the ids even
+if an executor is lost and a stage has to be recomputed.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tomelab.session import ensure_checkpoint_dir
+
 
 def _as_sort(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,8 +38,15 @@ def position_in_group(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g).asc_nulls_first() for g in group_cols] + [_as_sort(c) for c in order_cols]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), 33)
+    # Range bounds come from sampling, and the order of rows after a shuffle is not
+    # fixed, so two evaluations of ``ranged`` may cut different ranges.  The tagged
+    # rows are therefore checkpointed (reliably, into the shared checkpoint folder)
+    # before being read twice: once for the per-task counts, once for the positions.
+    ensure_checkpoint_dir(spark)
+    tagged = (
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+        .checkpoint(eager=True)
     )
     keys = ["_part"] + group_cols
     stats = tagged.groupBy(*keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
@@ -51,7 +62,6 @@ def position_in_group(
         F.coalesce(F.sum("_cnt").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_cnt").over(whole).alias(size_col),
     )
-    joined = tagged.join(stats, [F.col("t." + k).eqNullSafe(F.col("s." + k)) for k in keys] and keys, "inner") if False else None
     joined = tagged.alias("t").join(
         stats.alias("s"), [F.col("t." + k).eqNullSafe(F.col("s." + k)) for k in keys], "inner"
     )

@@ -59,13 +59,28 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/") + "/tomelab"
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so output written by other code is never reused."""
+    h = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode() + b"\0" + f.read())
+    return h.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def stage_path(spark: SparkSession, job: str, *key_parts: object) -> str:
-    """A stable output folder for one job run, keyed by its inputs and parameters.
+    """A stable output folder for one job run, keyed by its inputs, parameters and code.
 
-    The same inputs and parameters map to the same folder, so a job that finds its
-    output already written can skip the stage safely.
+    The same inputs, parameters and library code map to the same folder, so a job
+    that finds its output already written can skip the stage safely.
     """
-    digest = hashlib.sha1("|".join(map(str, key_parts)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(map(str, (CODE_DIGEST,) + key_parts)).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{job}/{digest}"
 
 
