@@ -240,15 +240,18 @@ def attach(rows: DataFrame, users: DataFrame, books: DataFrame, authors: DataFra
     )
     if authors is None:
         return out
-    codes = out.select("bid", "acodes").distinct()
-    per_book = (
+    return out.join(author_vectors_per_book(out.select("bid", "acodes").distinct(), authors), "bid", "left")
+
+
+def author_vectors_per_book(codes: DataFrame, authors: DataFrame) -> DataFrame:
+    """(bid, avecs): each book's author vectors in list order (NULL for unknown codes)."""
+    return (
         codes.select("bid", F.posexplode("acodes").alias("p", "code"))
         .join(authors.select(F.col("id").alias("code"), "vec"), "code", "left")
         .groupBy("bid")
         .agg(F.sort_array(F.collect_list(F.struct("p", "code", "vec"))).alias("_a"))
         .select("bid", F.transform("_a", lambda s: s["vec"]).alias("avecs"))
     )
-    return out.join(per_book, "bid", "left")
 
 
 def epoch_updates(rows: DataFrame, tower: Tower, kind: str, lr: float, batch_size: int, epoch: int,
