@@ -73,10 +73,17 @@ def recommend_top_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort user both top-ten lists, the shared books and their count, with the overall
+    mean, minimum and maximum count on every row (a one-row aggregate, broadcast back)."""
     per_user, summary = recommend.recommendation_overlap(recommendations_table(spark, tables_dir), "cf", "hybrid")
-    write_table(summary, stage_path(spark, "recommendation_overlap_summary", tables_dir), overwrite=True)
-    return per_user.select("user_id", F.col("list_a").alias("cf_books"), F.col("list_b").alias("hybrid_books"),
-                           F.col("shared").alias("shared_books"), F.col("n_shared"))
+    per_user = materialize(per_user, stage_path(spark, "recommendation_overlap", tables_dir))
+    overall = per_user.agg(
+        F.avg("n_shared").alias("mean_overlap"), F.min("n_shared").alias("min_overlap"), F.max("n_shared").alias("max_overlap")
+    )
+    return per_user.join(F.broadcast(overall), how="cross").select(
+        "user_id", F.col("list_a").alias("cf_books"), F.col("list_b").alias("hybrid_books"),
+        F.col("shared").alias("shared_books"), "n_shared", "mean_overlap", "min_overlap", "max_overlap",
+    )
 
 
 def personalized_top_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +100,8 @@ def pool_author_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pooled = codes.join(authors, "id").groupBy("book_id").agg(Summarizer.mean(array_to_vector("vec")).alias("m"))
     out = lists.select("book_id").join(pooled, "book_id", "left")
     zeros = F.array_repeat(F.lit(0.0), RM.DIM)
-    return out.select("book_id", F.coalesce(vector_to_array("m"), zeros).alias("pooled"))
+    pooled_values = F.when(F.col("m").isNotNull(), vector_to_array("m"))
+    return out.select("book_id", F.coalesce(pooled_values, zeros).alias("pooled"))
 
 
 # ---------------------------------------------------------------- judging
