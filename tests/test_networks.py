@@ -127,3 +127,24 @@ def test_several_models_trained_together_match_separate_runs(spark, tmp_path):
         alone, _ = TR.fit(spark, rows, rows, specs[j], cfgs[j], str(tmp_path / f"s{j}"))
         for k in alone:
             assert np.allclose(alone[k], together[j][k]), k
+
+
+def test_caption_model_gradients_match_finite_differences():
+    from tomelab.operators.captioner import CaptionModel
+
+    m = CaptionModel(feature_dim=5, vocab_size=9, seq_len=6, word_dim=4, hidden=3)
+    p = m.init_params(4)
+    p["W_embed"] = np.random.default_rng(1).normal(size=p["W_embed"].shape)
+    # Made-up token rows: START first, a padding position in the middle and at the end.
+    tokens = np.array([[1, 4, 0, 7, 2, 0], [1, 3, 5, 8, 6, 2]], dtype=float)
+    x = np.hstack([np.random.default_rng(2).normal(size=(2, 5)), tokens])
+
+    def loss():
+        return m.loss_and_grads(p, x, None)[0]
+
+    _, grads, _ = m.loss_and_grads(p, x, None)
+    for name, g in grads.items():
+        for idx in list(np.ndindex(p[name].shape))[:8]:
+            assert abs(_numeric_grad(loss, p[name], idx) - g[idx]) < 1e-6, name
+    total, _ = m.eval_sums(p, x, None)
+    assert abs(total / 2 - loss()) < 1e-12
