@@ -1,4 +1,4 @@
-"""Image jobs against per-pixel reference loops, published golden values and round trips."""
+"""Image jobs against per-pixel loops, known values and round trips."""
 
 import colorsys
 

@@ -114,7 +114,7 @@ def control_policy_from_logs_job(spark: SparkSession, tables_dir: str) -> DataFr
     return policy.join(values.select("state", "value"), "state").select("state", "action", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated as DuckDB SQL (used by the tests)
 
 _DEG = "pi() / 180.0"
 

@@ -230,7 +230,7 @@ def quantile_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.quantile_segments(mainstream_score_job(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated as DuckDB SQL (used by the tests)
 # Each statement below restates one job over views named after the input tables, in
 # plain SQL with window functions; tests compare the Spark jobs with them.
 
