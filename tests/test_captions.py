@@ -1,6 +1,7 @@
 """Caption jobs against DuckDB and NumPy."""
 
 import numpy as np
+import pytest
 
 from tests.oracle import assert_same, duck
 from tomelab.operators import sequences as S
@@ -52,3 +53,9 @@ def test_sequence_loss_matches_numpy(spark, sf01):
         seqs = [t for s, t in caps if s == split]
         total = sum(-np.log((counts.get((a, b), 0) + 1) / (prev.get(a, 0) + 1000)) for t in seqs for a, b in zip(t[:-1], t[1:]) if b != 0)
         assert abs(got[split].loss - total / len(seqs)) < 1e-9
+
+
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
+def test_caption_token_baseline_matches_sql(spark, which, request):
+    d = request.getfixturevalue(which)
+    assert_same(plans.caption_token_baseline_job(spark, d), duck(d), plans.CAPTION_TOKEN_BASELINE_SQL, ["split"])

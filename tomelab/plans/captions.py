@@ -95,13 +95,24 @@ def fit_captioner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unigram_caption_loss(captions: DataFrame) -> DataFrame:
-    """Loss per caption of predicting every non-padding target from the targets' own frequencies."""
+    """One row (n_captions, n_tokens, loss): the loss per caption of predicting every
+    non-padding target token from those targets' own frequencies."""
     tgt = captions.select(F.posexplode("tokens").alias("pos", "tok")).where((F.col("pos") > 0) & (F.col("tok") != C.NULL))
-    counts = tgt.groupBy("tok").agg(F.count(F.lit(1)).alias("c"))
+    counts = tgt.groupBy("tok").agg(F.count(F.lit(1)).cast("double").alias("c"))
     total = counts.agg(F.sum("c").alias("t"))
-    nll = counts.join(F.broadcast(total), how="cross").agg(F.sum(-F.col("c") * F.log(F.col("c") / F.col("t"))).alias("nll"))
-    n = captions.agg(F.count(F.lit(1)).alias("n"))
-    return nll.join(n, how="cross").select((F.col("nll") / F.col("n")).alias("loss"))
+    nll = counts.join(F.broadcast(total), how="cross").groupBy("t").agg(
+        F.sum(-F.col("c") * F.log(F.col("c") / F.col("t"))).alias("nll")
+    )
+    n = captions.agg(F.count(F.lit(1)).alias("n_captions"))
+    return nll.join(n, how="cross").select(
+        "n_captions", F.col("t").cast("long").alias("n_tokens"), (F.col("nll") / F.col("n_captions")).alias("loss")
+    )
+
+
+def caption_token_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar a caption model must beat: train-split loss per caption of token-frequency predictions."""
+    train = load(spark, tables_dir, "captions").where(F.col("split") == "train")
+    return unigram_caption_loss(train).select(F.lit("train").alias("split"), "*")
 
 
 def generate_captions_job(spark: SparkSession, tables_dir: str, max_length: int = MAX_CAPTION_LENGTH) -> DataFrame:
@@ -131,3 +142,14 @@ u AS (SELECT caption_id, unnest(CASE WHEN e IS NOT NULL AND e > 0 THEN tokens[1:
 SELECT u.caption_id, coalesce(string_agg(coalesce(v.word, '<UNK>'), ' ' ORDER BY pos) FILTER (WHERE tok <> 0), '') AS text
 FROM u LEFT JOIN vocab v ON v.token_id = u.tok GROUP BY u.caption_id
 """
+
+
+CAPTION_TOKEN_BASELINE_SQL = """
+WITH c AS (SELECT caption_id, tokens FROM captions WHERE split = 'train'),
+t AS (SELECT unnest(tokens[2:]) AS tok FROM c),
+k AS (SELECT tok, count(*)::DOUBLE AS n FROM t WHERE tok <> 0 GROUP BY tok),
+s AS (SELECT sum(n) AS total FROM k)
+SELECT 'train' AS split, (SELECT count(*) FROM c) AS n_captions, CAST(s.total AS BIGINT) AS n_tokens,
+       sum(-k.n * ln(k.n / s.total)) / (SELECT count(*) FROM c) AS loss
+FROM k, s GROUP BY s.total
+"""
