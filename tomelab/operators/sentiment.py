@@ -24,14 +24,17 @@ SCORED_COLUMNS = ["review_id", "book_id", "user_id", "rating", "n_votes", "compo
 
 def _lexicon_parts(lexicon: DataFrame):
     rows = collect_bounded(
-        lexicon.where(F.col("kind").isin("word", "negation", "contrast")).select("token", "valence", "kind"),
+        lexicon.where(F.col("kind").isin("word", "negation", "contrast")).select(
+            "token", "valence", "kind", T.token_bucket(F.col("token")).alias("bucket")
+        ),
         LEXICON_INLINE_MAX,
         "lexicon",
     )
     words = {r.token: float(r.valence) for r in rows if r.kind == "word"}
     negations = sorted({r.token for r in rows if r.kind == "negation"})
     contrast = sorted({r.token for r in rows if r.kind == "contrast"})
-    return words, negations, contrast
+    bucket_of = {r.token: int(r.bucket) for r in rows}
+    return words, negations, contrast, bucket_of
 
 
 def _lexicon_is_small(lexicon: DataFrame) -> bool:
@@ -44,8 +47,8 @@ def score_review_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         "review_id", "book_id", "user_id", "rating", "n_votes", "review_text"
     )
     if _lexicon_is_small(lexicon):
-        words, negations, contrast = _lexicon_parts(lexicon)
-        scored = base.withColumn("compound", T.compound_score(F.col("review_text"), words, negations, contrast))
+        words, negations, contrast, bucket_of = _lexicon_parts(lexicon)
+        scored = base.withColumn("compound", T.compound_score(F.col("review_text"), words, negations, contrast, bucket_of))
         return scored.select(*SCORED_COLUMNS).dropDuplicates(["review_id"])
     return _score_with_join(base, lexicon)
 

@@ -30,7 +30,8 @@ def score_review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def book_sentiment_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sentiment.book_sentiment_stats(scored_reviews(spark, tables_dir))
+    """Per-book sentiment statistics (written once, then shared with the ranking job)."""
+    return book_stats_table(spark, tables_dir)
 
 
 def global_top_books_job(spark: SparkSession, tables_dir: str, n: int = 20, min_reviews: int = 50) -> DataFrame:

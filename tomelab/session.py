@@ -52,8 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+STAGE_DIR_KEY = "tomelab.stage.dir"
+
+
 def work_dir(spark: SparkSession) -> str:
-    """Folder under the shared checkpoint folder where jobs write their stage tables."""
+    """Folder where jobs write their stage tables: ``tomelab.stage.dir`` when set, else a
+    ``tomelab`` folder under the shared checkpoint folder."""
+    chosen = spark.conf.get(STAGE_DIR_KEY, None)
+    if chosen:
+        return chosen.rstrip("/")
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = ensure_checkpoint_dir(spark)
