@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tomelab.functions.common import bounded_broadcast
+
 
 @pandas_udf(T.ArrayType(T.DoubleType()))
 def bytes_to_doubles(b: pd.Series) -> pd.Series:
@@ -138,9 +140,9 @@ def read_image_folder(spark, root: str, classes: str, annotations: str | None =
     key = F.col("folder")
     if annotations:
         ann = spark.read.option("sep", "\t").schema("file_name string, ann_key string").csv(annotations)
-        files = files.join(F.broadcast(ann.dropDuplicates(["file_name"])), "file_name", "left")
+        files = files.join(bounded_broadcast(ann.dropDuplicates(["file_name"])), "file_name", "left")
         key = F.coalesce(F.col("ann_key"), F.col("folder"))
-    cls = F.broadcast(read_class_list(spark, classes))
+    cls = bounded_broadcast(read_class_list(spark, classes))
     labelled = files.withColumn("class_key", key).join(cls, "class_key", "left")
     return labelled.select(
         "path", "file_name", "class_key", F.col("class_id").cast("int").alias("label"),
