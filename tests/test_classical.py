@@ -204,3 +204,21 @@ def test_logistic_newton_matches_numpy(spark, sf01):
 def test_step_trace_law_on_separable_data(spark, sf01):
     rows = {(r.source, r.rate): r for r in plans.logistic_step_trace_job(spark, sf01, max_iter=2000).collect()}
     assert rows[("stability_b", 0.1)].status != "converged"
+
+
+def test_batch_norm_running_statistics_follow_batch_order(spark):
+    # Made-up rows in three batches with non-consecutive batch ids.
+    rng = np.random.default_rng(3)
+    rows, data = [], {}
+    for b in (42, 3, 10):
+        xb = rng.normal(size=(5, 4))
+        data[b] = xb
+        rows += [(b, r.tolist()) for r in xb]
+    df = spark.createDataFrame(rows, "batch int, f array<double>")
+    _, running = vectors.batch_normalize(df, "f", "batch")
+    got = {r.position: (r.running_mean, r.running_var) for r in running.collect()}
+    mean, var = np.zeros(4), np.zeros(4)
+    for b in sorted(data):
+        mean = 0.9 * mean + 0.1 * data[b].mean(0)
+        var = 0.9 * var + 0.1 * data[b].var(0)
+    assert np.allclose([got[i][0] for i in range(4)], mean) and np.allclose([got[i][1] for i in range(4)], var)

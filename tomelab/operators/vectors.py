@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from tomelab.functions.common import bounded_broadcast
+from tomelab.operators.ordering import position_in_group
 
 EPS = 1e-5
 LOG_GUARD = 1e-5
@@ -113,16 +115,14 @@ def batch_normalize(df: DataFrame, col: str, batch_col: str, gamma: float = 1.0,
         F.transform("_st", lambda s: s["_m"]).alias("_mean"),
         F.transform("_st", lambda s: s["_var"]).alias("_var"),
     )
-    j = df.join(F.broadcast(stats), batch_col)
+    j = df.join(bounded_broadcast(stats), batch_col)
     out = F.transform(
         col, lambda v, i: F.lit(gamma) * (v - F.col("_mean")[i]) / F.sqrt(F.col("_var")[i] + F.lit(eps)) + F.lit(beta)
     )
     rows = j.withColumn(col, out).drop("_mean", "_var")
     # running = sum over batches b (in order, B batches) of (1-m) m^(B-1-b) * batch value.
-    nb = stats.agg(F.count(F.lit(1)).alias("_nb"))
-    ranked = stats.crossJoin(nb).withColumn(
-        "_rank", F.dense_rank().over(Window.orderBy(batch_col)) - 1
-    )
+    # Batch order comes from the range-partitioned global index, not a single-task window.
+    ranked = position_in_group(stats, [], [F.col(batch_col)]).withColumnRenamed("_pos", "_rank").withColumnRenamed("_n", "_nb")
     weighted = ranked.select(
         F.posexplode("_mean").alias("position", "_m"),
         "_var",
