@@ -83,10 +83,14 @@ def fit_rating_model(
             RM.epoch_updates(rows, tower, kind, lr, batch_size, epoch + 1000 * phase, freeze_vectors, kind == "hybrid"),
             f"{run_dir}/p{phase}/e{epoch}/updates",
         )
-        towers = upd.where(F.col("kind") == "tower").select("vec", "n", "sse").collect()
-        total = sum(r["n"] for r in towers)
-        tower = RM.Tower.from_flat(sum(np.asarray(r["vec"]) * r["n"] for r in towers) / total, RM.input_width(kind))
-        train_rmse = float(np.sqrt(sum(r["sse"] for r in towers) / total))
+        # Row-weighted sum of the task towers, computed on the executors: one tower reaches the driver.
+        towers = upd.where(F.col("kind") == "tower").agg(
+            vector_to_array(Summarizer.sum(array_to_vector("vec"), F.col("n").cast("double"))).alias("s"),
+            F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+        ).first()
+        total = towers["n"]
+        tower = RM.Tower.from_flat(np.asarray(towers["s"]) / total, RM.input_width(kind))
+        train_rmse = float(np.sqrt(towers["sse"] / total))
         if not freeze_vectors:
             users = _save(_avg_vectors(upd, "user", users), f"{run_dir}/p{phase}/e{epoch}/users")
             books = _save(_avg_vectors(upd, "book", books), f"{run_dir}/p{phase}/e{epoch}/books")
