@@ -25,7 +25,6 @@ LEARNING_RATE = 3e-3
 BATCH_SIZE = 256
 PLATEAU_PATIENCE = 3
 STOP_PATIENCE = 7
-SALT_BUCKETS = 4
 
 
 def rating_rows(split_rows: DataFrame) -> DataFrame:
@@ -75,10 +74,18 @@ def fit_rating_model(
         tower.b2[:] = mean
     n_rows = train.count()
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // (batch_size * 8)))
+    # Rows go to tasks by user so a user's vector is updated in few places; a user with
+    # more rows than a task's share is split over as many tasks as its rows need.
+    rows_per_task = max(batch_size * 8, -(-n_rows // parts))
+    per_user = train.groupBy("uid").agg(F.count(F.lit(1)).alias("_cnt"))
+    spread = F.greatest(F.lit(1), F.ceil(F.col("_cnt") / F.lit(rows_per_task)))
+    salted = train.join(per_user, "uid").withColumn("_salt", F.pmod(F.xxhash64("rid"), spread)).drop("_cnt").cache()
+    train.unpersist()
+    train = salted
     history, best, bad, since_best = [], None, 0, 0
     for epoch in range(epochs):
         rows = RM.attach(train, users, books, authors if kind == "hybrid" else None)
-        rows = rows.repartition(parts, "uid", F.pmod(F.xxhash64("rid"), F.lit(SALT_BUCKETS)))
+        rows = rows.repartition(parts, "uid", "_salt")
         upd = _save(
             RM.epoch_updates(rows, tower, kind, lr, batch_size, epoch + 1000 * phase, freeze_vectors, kind == "hybrid"),
             f"{run_dir}/p{phase}/e{epoch}/updates",
