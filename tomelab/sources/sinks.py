@@ -10,13 +10,15 @@ from tomelab.session import table_done
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", overwrite: bool = False, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless a committed table is already there.
 
-    Returns True when it wrote.  ``overwrite=True`` always rewrites.  JSON output keeps
-    null fields (``ignoreNullFields=false``) so every record has the same keys.
+    Returns True when it wrote.  ``overwrite=True`` always rewrites (replacing what is
+    there); otherwise an existing folder that is not a committed table is left alone
+    and the write fails.  JSON output keeps null fields (``ignoreNullFields=false``) so
+    every record has the same keys.
     """
     spark = df.sparkSession
     if not overwrite and table_done(spark, path):
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "json":

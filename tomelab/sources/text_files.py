@@ -20,8 +20,8 @@ def read_id_map(spark: SparkSession, path: str, key_col: str, code_col: str) ->
 
 
 def write_id_map(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write an id dictionary as headed CSV with ``columns`` in the given order."""
-    df.select(*columns).write.mode("overwrite").option("header", "true").csv(path)
+    """Write an id dictionary as headed CSV with ``columns`` in the given order (``path`` must not exist)."""
+    df.select(*columns).write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_labeled_csv(spark: SparkSession, path: str, label: str = "y") -> DataFrame:
