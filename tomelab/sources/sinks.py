@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tomelab.session import table_done
 
@@ -42,3 +43,10 @@ def materialize(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """
     write_table(df, path, "parquet", overwrite=overwrite)
     return df.sparkSession.read.parquet(path)
+
+
+def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The result written by the newest micro-batch under ``folder`` (``batch=<id>`` subfolders)."""
+    written = spark.read.parquet(folder)
+    newest = written.agg(F.max("batch").alias("_last"))
+    return written.join(F.broadcast(newest), F.col("batch") == F.col("_last")).drop("batch", "_last")

@@ -10,9 +10,9 @@ review is counted twice.  Each batch rewrites the (book-sized) result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tomelab.operators import sentiment
+from tomelab.sources.sinks import latest_batch
 from tomelab.sources.tables import SCHEMAS
 
 RESULT_COLUMNS = [
@@ -37,7 +37,9 @@ def run_book_sentiment_stream(
     stats = sentiment.book_sentiment_stats(scored).select(*RESULT_COLUMNS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        # Each micro-batch writes the complete result into its own folder; a retried batch
+        # rewrites only that folder, and earlier results are never replaced.
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     query = (
         stats.writeStream.outputMode("complete")
@@ -47,4 +49,5 @@ def run_book_sentiment_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(result_path)
+    return latest_batch(spark, result_path)
+
