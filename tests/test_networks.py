@@ -1,5 +1,7 @@
 """Image classifiers: layer gradients, update rules, averaged training, resume and parameter tables."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +102,7 @@ def test_resume_continues_exactly(spark, tmp_path):
     rows = _made_up_rows(spark, n=60, seed=1)
     spec = N.NetSpec(kind="mlp", input_dim=12, hidden=(8,), init="he", keep=0.8)
     five = TR.FitConfig(rule="momentum", lr=0.05, lr_decay=0.9, batch_size=10, epochs=5)
-    three = TR.FitConfig(**{**five.__dict__, "epochs": 3})
+    three = replace(five, epochs=3)
     straight, h1 = TR.fit(spark, rows, rows, spec, five, str(tmp_path / "a"), select_split="none")
     TR.fit(spark, rows, rows, spec, three, str(tmp_path / "b"), select_split="none")
     resumed, h2 = TR.fit(spark, rows, rows, spec, five, str(tmp_path / "b"), select_split="none")
