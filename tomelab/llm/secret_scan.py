@@ -9,9 +9,10 @@ of whole texts are found by Viterbi decoding.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,11 @@ def token_features(token: str, cues: frozenset[str]) -> tuple[str, ...]:
     letters, digits = sum(c.isalpha() for c in token), sum(c.isdigit() for c in token)
     mix = ("a" if letters else "") + ("9" if digits else "")
     case = "upper" if token.isupper() else "lower" if token.islower() else "title" if token[1:].islower() else "mixed"
-    turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-    varied = -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
-    found = [f"mix {mix}", f"mix {mix} {case} {min(len(token) // 4, 8)}", f"turns {min(turns, 6)}"]
+    found = [f"mix {mix}", f"mix {mix} {case} {min(len(token) // 4, 8)}"]
     if digits and letters:
-        found.append(f"varied {int(varied)}")
+        turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
+        varied = -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
+        found += [f"turns {min(turns, 6)}", f"varied {int(varied)}"]
     if token.lower() in cues:
         found.append(f"cue {token.lower()}")
     return tuple(found)
@@ -99,7 +100,8 @@ def file_features(classes: np.ndarray, marks: np.ndarray, digits: np.ndarray) ->
     """How a text is written: the shares of marks and of tokens with digits, on a scale that grows by octaves."""
     if not len(classes):
         return np.zeros(2)
-    return np.log2(1 + 64 * np.array([marks[classes].mean(), digits[classes].mean()])) / 6
+    times = np.bincount(classes, minlength=len(marks)) / len(classes)
+    return np.log2(1 + 64 * np.array([times @ marks, times @ digits])) / 6
 
 
 class Model:
@@ -150,37 +152,43 @@ def viterbi(scores: np.ndarray, links: np.ndarray, starts: np.ndarray) -> np.nda
     steps[starts] = np.array([0.0, 0.0, _FORBIDDEN])
     steps[:n] += scores[:, None]
     steps[n:] = np.where(np.eye(3, dtype=bool), 0.0, 2 * _FORBIDDEN)
-    steps = steps.reshape(blocks, width, 3, 3)
+    steps = np.ascontiguousarray(steps.reshape(blocks, width, 3, 3).transpose(1, 2, 3, 0))  # place, from, to, block
 
-    through = np.where(np.eye(3, dtype=bool), 0.0, -np.inf) + np.zeros((blocks, 1, 1))
-    for at in range(width):
-        through = (through[:, :, :, None] + steps[:, at, None]).max(2)
-    entering = np.zeros((blocks, 3))
+    through = np.where(np.eye(3, dtype=bool), 0.0, -np.inf)[:, :, None] + np.zeros(blocks)
+    for step in steps:
+        through = _highest([through[:, via, None] + step[via] for via in range(3)])
+    entering = np.zeros((3, blocks))
     for block in range(1, blocks):
-        entering[block] = (entering[block - 1][:, None] + through[block - 1]).max(0)
-
-    best, back = entering, np.zeros((blocks, width, 3), np.int8)
-    for at in range(width):
-        ways = best[:, :, None] + steps[:, at]
-        back[:, at], best = ways.argmax(1), ways.max(1)
-    tags = np.zeros((blocks, width, 3), np.int8)  # for each tag at a block's end
-    tag = np.broadcast_to(np.arange(3, dtype=np.int8), (blocks, 3))
+        entering[:, block] = (entering[:, block - 1, None] + through[:, :, block - 1]).max(0)
+
+    best, back = entering, np.zeros((width, 3, blocks), np.int8)
+    for at, step in enumerate(steps):
+        ways = [best[via] + step[via] for via in range(3)]
+        best = _highest(ways)
+        back[at] = np.where(ways[0] == best, 0, np.where(ways[1] == best, 1, 2))
+    tags = np.zeros((width, 3, blocks), np.int8)  # for each tag at a block's end
+    tag = np.repeat(np.arange(3, dtype=np.int8)[:, None], blocks, axis=1)
     for at in range(width - 1, -1, -1):
-        tags[:, at] = tag
-        tag = np.take_along_axis(back[:, at], tag.astype(np.int64), 1)
+        tags[at] = tag
+        tag = np.choose(tag, back[at])
     ends = np.zeros(blocks, np.int64)
-    ends[-1] = best[-1].argmax()
+    ends[-1] = best[:, -1].argmax()
     for block in range(blocks - 1, 0, -1):
-        ends[block - 1] = tag[block, ends[block]]
-    return np.take_along_axis(tags, ends[:, None, None], 2).reshape(-1)[:n]
+        ends[block - 1] = tag[ends[block], block]
+    return tags[:, ends, np.arange(blocks)].T.reshape(-1)[:n]
+
+
+def _highest(ways: list[np.ndarray]) -> np.ndarray:
+    return np.maximum(np.maximum(ways[0], ways[1]), ways[2])
 
 
 def fit_field(sequences: list[tuple[list[str], list[int], list[float]]]) -> Model:
     """Fit the field to sequences of tokens, tags and file features, by the gradient of their likelihood."""
-    before = Counter(
-        t.lower() for tokens, tags, _ in sequences for at, tag in enumerate(tags) if tag == BEGIN for t in tokens[max(0, at - 4):at]
-        if t.isalpha()
-    )
+    pairs = {
+        (t.lower(), tokens[at]) for tokens, tags, _ in sequences for at, tag in enumerate(tags) if tag == BEGIN
+        for t in tokens[max(0, at - 4):at] if t.isalpha()
+    }
+    before = Counter(t for t, _ in pairs)
     common = Counter(t.lower() for tokens, tags, _ in sequences for t, tag in zip(tokens, tags) if tag == OUTSIDE and t.isalpha())
     cues = frozenset(t for t, n in before.items() if n >= 5 and 2 * n > common[t])
     classes = TokenClasses(cues)
@@ -211,17 +219,20 @@ def fit_field(sequences: list[tuple[list[str], list[int], list[float]]]) -> Mode
         emitted = sum((has @ model.places[p])[around[p]] for p in range(len(PLACES))) + file @ model.file
         scores[at_row, at_place] = emitted
         scores[:, 0, INSIDE] = _FORBIDDEN
-        ahead, behind = np.zeros_like(scores), np.zeros_like(scores)
-        ahead[:, 0] = scores[:, 0]
+        peaks = scores.max(2, keepdims=True)
+        emits, moves = np.exp(scores - peaks), np.exp(model.links)
+        ahead, behind = np.zeros_like(scores), np.ones_like(scores)
+        ahead[:, 0] = emits[:, 0] / emits[:, 0].sum(1, keepdims=True)
         for at in range(1, longest):
-            step = np.logaddexp.reduce(ahead[:, at - 1, :, None] + model.links, axis=1) + scores[:, at]
-            ahead[:, at] = np.where(inside[:, at, None], step, ahead[:, at - 1])
+            step = (ahead[:, at - 1] @ moves) * emits[:, at]
+            ahead[:, at] = np.where(inside[:, at, None], step / step.sum(1, keepdims=True), ahead[:, at - 1])
         for at in range(longest - 2, -1, -1):
-            step = np.logaddexp.reduce(model.links + (scores[:, at + 1] + behind[:, at + 1])[:, None], axis=2)
-            behind[:, at] = np.where(inside[:, at + 1, None], step, 0)
-        total = np.logaddexp.reduce(ahead[:, -1], axis=1)
-        chance = np.exp(ahead + behind - total[:, None, None])[at_row, at_place]
-        pairs = np.exp(ahead[:, :-1, :, None] + model.links + (scores + behind)[:, 1:, None] - total[:, None, None, None])
+            step = (behind[:, at + 1] * emits[:, at + 1]) @ moves.T
+            behind[:, at] = np.where(inside[:, at + 1, None], step / step.sum(1, keepdims=True), 1)
+        chance = ahead * behind
+        chance = (chance / chance.sum(2, keepdims=True))[at_row, at_place]
+        pairs = ahead[:, :-1, :, None] * moves * (emits * behind)[:, 1:, None]
+        pairs /= pairs.sum((2, 3), keepdims=True)
         error = chance
         error[np.arange(len(wanted)), wanted] -= 1
         slopes = [
@@ -246,7 +257,7 @@ def _flags(classes: TokenClasses) -> tuple[np.ndarray, np.ndarray]:
     return np.array([n.startswith("mark") for n in names], float), np.array([bool(re.match(r"mix \w*9", n)) for n in names], float)
 
 
-def training_sequences(text: str) -> list[tuple[list[str], list[int], list[float]]]:
+def training_sequences(text: str, classes: TokenClasses) -> list[tuple[list[str], list[int], list[float]]]:
     """Stretches of a text around pattern matches, other tokens with digits, and its beginning, with their tags."""
     spans = []
     for start, end, kind in pattern_spans(text):
@@ -261,9 +272,7 @@ def training_sequences(text: str) -> list[tuple[list[str], list[int], list[float
         while at < len(tokens) and tokens[at].start() < end:
             tags[at] = INSIDE if at > first else BEGIN
             at += 1
-    classes = TokenClasses(frozenset())
-    numbers = np.array([classes.of_token(t[0]) for t in tokens], int)
-    written = file_features(numbers, *_flags(classes)).tolist()
+    written = file_features(classes.of_text(text), *_flags(classes)).tolist()
     centers = [at for at, tag in enumerate(tags) if tag == BEGIN]
     centers += [at for at, t in enumerate(tokens) if tags[at] == OUTSIDE and any(c.isdigit() for c in t[0])][:4] + [WINDOW // 2]
     found = []
@@ -278,8 +287,10 @@ def training_sequences(text: str) -> list[tuple[list[str], list[int], list[float
 
 
 def _examples():
+    classes = TokenClasses(frozenset())
+
     def run(texts):
-        found = [s for t in texts for s in training_sequences((t or b"").decode("utf-8", "replace"))]
+        found = [s for t in texts for s in training_sequences((t or b"").decode("utf-8", "replace"), classes)]
         return {"tokens": [s[0] for s in found], "tags": [s[1] for s in found], "written": [s[2] for s in found]}
 
     return run
@@ -319,6 +330,12 @@ class Tagger:
         around = _around(np.concatenate([rows[at] for at in full]), starts)
         written = np.array([file_features(rows[at], self._marks, self._digits) for at in full]) @ self.model.file
         scores = sum(self._scores[p][around[p]] for p in range(len(PLACES))) + np.repeat(written, lengths[full], axis=0)
+        # A tagged token brings at most this much more than one outside; without any gain the best tags are all outside.
+        gain = np.maximum(scores[:, BEGIN], scores[:, INSIDE]) - scores[:, OUTSIDE]
+        gain += 2 * (self.model.links.max() - self.model.links[OUTSIDE, OUTSIDE])
+        open_texts = np.maximum.reduceat(gain, starts) > 0
+        full, scores = full[open_texts], scores[np.repeat(open_texts, lengths[full])]
+        starts = np.cumsum(lengths[full]) - lengths[full]
         tags = viterbi(scores, self.model.links, starts)
         for at, own in zip(full, np.split(tags, starts[1:])):
             if own.any():
@@ -330,8 +347,14 @@ class Tagger:
         return found
 
 
-def _scan(model: Model):
-    tagger = Tagger(model)
+@lru_cache(maxsize=1)
+def _tagger(model: bytes) -> Tagger:
+    """A worker's tagger, which keeps what it knows of words from task to task."""
+    return Tagger(pickle.loads(model))
+
+
+def _scan(model: bytes):
+    tagger = _tagger(model)
 
     def run(ids, texts):
         texts = [(t or b"").decode("utf-8", "replace") for t in texts]
@@ -356,7 +379,7 @@ def find_secrets(documents: DataFrame, model: Model | None = None) -> DataFrame:
     """
     model = model or train_field(documents)
     return map_columns(
-        documents.select("doc_id", "text"), partial(_scan, model), "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
+        documents.select("doc_id", "text"), partial(_scan, pickle.dumps(model)), "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
     )
 
 
