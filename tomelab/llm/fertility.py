@@ -131,7 +131,8 @@ def judge_quality(documents: DataFrame, vocabulary: str | None = None, reach: fl
     for m in BANDS:
         beyond = F.col(f"{m}_beyond") * scatter
         fits &= F.col(m).between(F.col(f"{m}_low") - beyond, F.col(f"{m}_high") + beyond)
-    judged = measured.join(fit_bands(measured, reach), F.col("language") == F.col("band_language"), "left")
+    bands = write_stage(fit_bands(measured, reach), "fertility-bands")  # its size is known, so Spark needn't shuffle documents by language
+    judged = measured.join(bands, F.col("language") == F.col("band_language"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False))).select(
         *measured.columns, "kept"
     )
