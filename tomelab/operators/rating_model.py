@@ -148,7 +148,7 @@ def make_batch(pdf: pd.DataFrame, kind: str) -> Batch:
         pos = {c: i for i, c in enumerate(a_ids)}
         batch.a_ids = a_ids
         batch.a = np.stack([vecs[c] for c in a_ids]) if len(a_ids) else np.zeros((0, DIM))
-        batch.a_lists = [np.array([pos[c] for c in (cl if cl is not None else []) if c != 0], dtype=np.int64) for cl in pdf["acodes"]]
+        batch.a_lists = [np.array([pos[c] for c in (cl if cl is not None else []) if c in pos], dtype=np.int64) for cl in pdf["acodes"]]
         batch.feats = np.stack([np.nan_to_num(np.asarray(f if f is not None else np.zeros(N_FEATURES), dtype=np.float64)) for f in pdf["feats"]])
     return batch
 

@@ -77,9 +77,6 @@ def mainstream_score(train: DataFrame, scaled: DataFrame, cohort: DataFrame) ->
     )
 
 
-QUANTILE_TOLERANCE = 1e-9
-
-
 def quantile_segments(scores: DataFrame, value: str = "mainstream") -> DataFrame:
     """niche (<= p25), mainstream (>= p75) or middle; a user at p25 = p75 gets both end rows."""
     q = scores.agg(
@@ -87,10 +84,7 @@ def quantile_segments(scores: DataFrame, value: str = "mainstream") -> DataFrame
     )
     joined = scores.crossJoin(F.broadcast(q))
     v = F.col(value)
-    # Means of the same values can differ in the last bits with summation order, so a
-    # score within QUANTILE_TOLERANCE of a quartile counts as equal to it.
-    lo = F.col("_p25") + F.lit(QUANTILE_TOLERANCE)
-    hi = F.col("_p75") - F.lit(QUANTILE_TOLERANCE)
+    lo, hi = F.col("_p25"), F.col("_p75")
     labels = F.filter(
         F.array(
             F.when(v <= lo, F.lit("niche")),

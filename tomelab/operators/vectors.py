@@ -94,13 +94,17 @@ def first_argmax(arr: Column) -> Column:
 
 
 def classification_report(pred: DataFrame, predicted: str = "predicted", label: str = "label") -> DataFrame:
-    """Per label present: n and recall; plus accuracy and balanced accuracy on every row."""
+    """Per label present: n and recall; plus accuracy and balanced accuracy on every row.
+
+    A row without a prediction counts as wrong.
+    """
+    right = F.coalesce((F.col(predicted) == F.col(label)).cast("double"), F.lit(0.0))
     d = pred.where(F.col(label).isNotNull())
     per = d.groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg((F.col(predicted) == F.col(label)).cast("double")).alias("recall"),
+        F.avg(right).alias("recall"),
     )
-    overall = d.agg(F.avg((F.col(predicted) == F.col(label)).cast("double")).alias("accuracy")).crossJoin(
+    overall = d.agg(F.avg(right).alias("accuracy")).crossJoin(
         per.agg(F.avg("recall").alias("balanced_accuracy"))
     )
     return per.crossJoin(F.broadcast(overall)).select("label", "n", "recall", "accuracy", "balanced_accuracy")

@@ -143,8 +143,8 @@ def judge_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judgments_table(spark: SparkSession, tables_dir: str, scorer=judging.genre_overlap_scorer) -> DataFrame:
-    """Scorer replies per prompt, stored once; a rerun scores only prompts without a stored reply."""
-    path = stage_path(spark, "judgments", tables_dir)
+    """Scorer replies per prompt, stored once for each scorer."""
+    path = stage_path(spark, "judgments", tables_dir, scorer.__module__, scorer.__qualname__)
     prompts = judge_prompts_job(spark, tables_dir)
     return materialize(judging.parse_judgments(judging.call_scorer(prompts, scorer)), path)
 

@@ -441,7 +441,7 @@ def quantile_segments_sql(scores_sql: str) -> str:
     return f"""
 WITH s AS ({scores_sql}),
 q AS (SELECT quantile_cont(mainstream, 0.25) AS p25, quantile_cont(mainstream, 0.75) AS p75 FROM s)
-SELECT user_id, 'niche' AS segment, mainstream FROM s, q WHERE mainstream <= p25 + 1e-9
-UNION ALL SELECT user_id, 'mainstream', mainstream FROM s, q WHERE mainstream >= p75 - 1e-9
-UNION ALL SELECT user_id, 'middle', mainstream FROM s, q WHERE mainstream > p25 + 1e-9 AND mainstream < p75 - 1e-9
+SELECT user_id, 'niche' AS segment, mainstream FROM s, q WHERE mainstream <= p25
+UNION ALL SELECT user_id, 'mainstream', mainstream FROM s, q WHERE mainstream >= p75
+UNION ALL SELECT user_id, 'middle', mainstream FROM s, q WHERE mainstream > p25 AND mainstream < p75
 """

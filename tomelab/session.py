@@ -86,9 +86,11 @@ def stage_path(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A stable output folder for one job run, keyed by its inputs, parameters and code.
 
     The same inputs, parameters and library code map to the same folder, so a job
-    that finds its output already written can skip the stage safely.
+    that finds its output already written can skip the stage safely.  A key part that is
+    the path of a folder stands for what the folder holds now.
     """
-    digest = hashlib.sha1("|".join(map(str, (CODE_DIGEST,) + key_parts)).encode()).hexdigest()[:16]
+    state = [folder_state(spark, part) if isinstance(part, str) and "/" in part else "" for part in key_parts]
+    digest = hashlib.sha1("|".join(map(str, (CODE_DIGEST, *key_parts, *state))).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{job}/{digest}"
 
 
@@ -101,6 +103,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of a folder's tables, so that a table changed in place is noticed; empty for no folder."""
+    if not path_exists(spark, path):
+        return ""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    for status in fs.listStatus(jpath):
+        size = fs.getContentSummary(status.getPath()).getLength()
+        entries.append(f"{status.getPath().getName()}:{size}:{status.getModificationTime()}")
+    return ",".join(sorted(entries))
+
+
 def table_done(spark: SparkSession, path: str) -> bool:
     """A written table counts as done once Spark has committed it (``_SUCCESS`` marker)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelab.operators import prep
-from tomelab.session import table_done
+from tomelab.session import path_exists
 from tomelab.sources.sinks import write_table
 from tomelab.sources.tables import SCHEMAS
 
@@ -26,8 +26,9 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
 
 
 def _ingest(spark: SparkSession, df_fn, out: str, overwrite: bool) -> DataFrame:
-    if overwrite or not table_done(spark, out):
-        write_table(df_fn(), out, "parquet", overwrite=True)
+    """Write the table, unless something is at ``out`` already and ``overwrite`` isn't asked for."""
+    if overwrite or not path_exists(spark, out):
+        write_table(df_fn(), out, "parquet", overwrite=overwrite)
     return spark.read.parquet(out)
 
 
