@@ -9,14 +9,15 @@ the expected tokens of each domain match their targets.
 from __future__ import annotations
 
 import zlib
-from functools import lru_cache, partial
+from array import array
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelab.llm.tasks import map_columns, read_table, write_stage
-from tomelab.llm.tokens import WORDS_KEPT, piece_tokens, read_vocabulary, vocabulary_path
+from tomelab.llm.tokens import WordTokens, kept_in_worker, read_vocabulary, vocabulary_path
 
 #: Domains of the labelled documents, and the share of training tokens that each should have.
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
@@ -36,35 +37,39 @@ TOLERANCE = 1e-4
 _PUNCTUATION = b".,!?;:*$%&#|\"()"
 
 
-class _WordFeatures(dict):
-    """Each word's two features: its letters in lower case, and its writing, capitals and punctuation behind."""
+def _word_features(word: bytes) -> tuple[int, int]:
+    """A word's two features: its letters in lower case, and its writing, capitals and punctuation behind."""
+    writing = (b"\0A" if len(word) > 3 and word.isupper() else b"\0a") + word[len(word.rstrip(_PUNCTUATION)):]
+    return zlib.crc32(word.lower().strip(_PUNCTUATION)) % FEATURES, zlib.crc32(writing) % FEATURES
 
-    def __missing__(self, word: bytes) -> tuple[int, int]:
-        ending = word[len(word.rstrip(_PUNCTUATION)):]
-        writing = (b"\0A" if len(word) > 3 and word.isupper() else b"\0a") + ending
-        found = zlib.crc32(word.lower().strip(_PUNCTUATION)) % FEATURES, zlib.crc32(writing) % FEATURES
-        self[word] = found
-        return found
 
+def _described_words(vocabulary: bytes) -> WordTokens:
+    """Remembers three numbers for each word: its two features and how many tokens it has."""
+    import sentencepiece
 
-@lru_cache(maxsize=1)
-def _word_features() -> _WordFeatures:
-    return _WordFeatures()
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
 
+    def describe(words: list[str]) -> list[bytes]:
+        return [
+            array("I", (*_word_features(word.encode()), len(ids))).tobytes()
+            for word, ids in zip(words, pieces.encode(words, num_threads=1))
+        ]
 
-def text_features(texts: list[bytes | None]) -> list[np.ndarray]:
-    """The distinct features of each text, in order."""
-    known = _word_features()
-    if len(known) > WORDS_KEPT:
-        known.clear()
-    return [np.unique(np.array([known[w] for w in set((t or b"").split())], np.int64)) for t in texts]
+    return WordTokens(describe)
 
 
-def _training_rows():
-    return lambda texts, domains: {"features": [f.tolist() for f in text_features(texts)], "domain": domains}
+def text_features(texts: list[bytes | None], vocabulary: bytes) -> list[tuple[np.ndarray, int]]:
+    """The distinct features of each text, in order, and its number of tokens."""
+    words = kept_in_worker(("mixing", vocabulary), lambda: _described_words(vocabulary))
+    rows = [np.frombuffer(t, "<u4").reshape(-1, 3) for t in words.texts(texts)]
+    return [(np.unique(r[:, :2]).astype(np.int64), int(r[:, 2].sum())) for r in rows]
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, domains: int) -> np.ndarray:
+def _training_rows(vocabulary: bytes):
+    return lambda texts, domains: {"features": [f.tolist() for f, _ in text_features(texts, vocabulary)], "domain": domains}
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame, domains: int, vocabulary: bytes) -> np.ndarray:
     """Weights of a softmax regression, one row per domain; the last column holds the intercepts.
 
     ``labels`` has ``doc_id`` and ``domain``, a number below ``domains``.  Rows without a
@@ -73,7 +78,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, domains: int) -> np.
     chosen = labels.filter(F.col("domain").isNotNull()).select(F.col("doc_id").alias("labelled"), "domain")
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled").limit(TRAINING_DOCUMENTS)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    rows = map_columns(texts.select("text", "domain"), _training_rows, "features array<int>, domain int").collect()
+    rows = map_columns(texts.select("text", "domain"), partial(_training_rows, vocabulary), "features array<int>, domain int").collect()
     weights = np.zeros((domains, FEATURES + 1))
     if not rows:
         return weights
@@ -101,11 +106,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _posteriors(weights: np.ndarray, vocabulary: bytes):
-    tokens, _ = piece_tokens(vocabulary)
+    columns = np.ascontiguousarray(weights.T)
 
     def run(ids, texts):
-        scores = [_softmax(weights[:, f].sum(1) + weights[:, FEATURES]) for f in text_features(texts)]
-        return {"doc_id": ids, "n_tokens": [len(t) // 4 for t in tokens.texts(texts)], "posterior": [s.tolist() for s in scores]}
+        found = text_features(texts, vocabulary)
+        scores = [_softmax(columns[f].sum(0) + columns[FEATURES]) for f, _ in found]
+        return {"doc_id": ids, "n_tokens": [n for _, n in found], "posterior": [s.tolist() for s in scores]}
 
     return run
 
@@ -165,8 +171,8 @@ def mix_documents(documents: DataFrame, labels: DataFrame, targets: list[float],
     stays as it is.  ``rate`` is the expected number of copies.  A null or blank text has no
     tokens and is judged by how common the domains are.  Repeated rows are rated one by one.
     """
-    weights = fit_classifier(documents, labels, len(targets))
     model = read_vocabulary(vocabulary or vocabulary_path("piece_bpe_32k.model"))
+    weights = fit_classifier(documents, labels, len(targets), model)
     members = write_stage(
         map_columns(documents.select("doc_id", "text"), partial(_posteriors, weights, model), "doc_id long, n_tokens long, posterior array<double>"),
         "domain-posteriors",

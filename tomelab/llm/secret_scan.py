@@ -12,14 +12,14 @@ import math
 import pickle
 import re
 from collections import Counter
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelab.llm.tasks import map_columns, read_table
-from tomelab.llm.tokens import WORDS_KEPT
+from tomelab.llm.tokens import WORDS_KEPT, kept_in_worker
 
 #: The fixed patterns, by kind, with the least length of the group that decides whether a match counts.
 PATTERNS = {
@@ -347,14 +347,8 @@ class Tagger:
         return found
 
 
-@lru_cache(maxsize=1)
-def _tagger(model: bytes) -> Tagger:
-    """A worker's tagger, which keeps what it knows of words from task to task."""
-    return Tagger(pickle.loads(model))
-
-
 def _scan(model: bytes):
-    tagger = _tagger(model)
+    tagger = kept_in_worker(("tagger", model), lambda: Tagger(pickle.loads(model)))
 
     def run(ids, texts):
         texts = [(t or b"").decode("utf-8", "replace") for t in texts]

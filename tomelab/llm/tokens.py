@@ -5,13 +5,24 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 import numpy as np
 
 #: Distinct words a Python worker remembers from task to task; beyond it the memory is emptied and filled anew.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
+
+T = TypeVar("T")
+_kept: dict[Hashable, object] = {}
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` returns, kept by a Python worker for its next tasks; only the latest key's, to bound memory."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 _PLAIN_WORD = re.compile(r"([^\W\d_]+)([.,!?;:*$%&#]*)")
 
@@ -58,9 +69,12 @@ class WordTokens:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
 def piece_tokens(model: bytes) -> tuple[WordTokens, np.ndarray]:
     """A SentencePiece vocabulary, and which of its ids stand for single bytes."""
+    return kept_in_worker(("pieces", model), lambda: _piece_tokens(model))
+
+
+def _piece_tokens(model: bytes) -> tuple[WordTokens, np.ndarray]:
     import sentencepiece
 
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -68,7 +82,6 @@ def piece_tokens(model: bytes) -> tuple[WordTokens, np.ndarray]:
     return WordTokens(lambda words: list(map(_packed, pieces.encode(words, num_threads=1)))), single
 
 
-@lru_cache(maxsize=1)
 def word_end_tokens(model: bytes) -> WordTokens:
     """A vocabulary that drops white space and lower-cases, so a text's ids are those of its words in turn.
 
@@ -76,6 +89,10 @@ def word_end_tokens(model: bytes) -> WordTokens:
     punctuation behind is therefore encoded as two parts, which far fewer distinct
     strings make up.
     """
+    return kept_in_worker(("word ends", model), lambda: _word_end_tokens(model))
+
+
+def _word_end_tokens(model: bytes) -> WordTokens:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
