@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import pickle
 import re
+import zlib
 from collections import Counter
 from functools import partial
 
@@ -30,8 +31,9 @@ PATTERNS = {
 #: The same for runs that can only match as a whole, which reads long texts faster.
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: At most this many documents with a pattern's match, and as many others, train the field: those with the smallest hashed ids.
-TRAINING_DOCUMENTS = 2000
+#: At most this many documents train the field, those with the smallest hashed ids; of those without a pattern's match one in OTHERS counts.
+TRAINING_DOCUMENTS = 20_000
+OTHERS = 16
 #: Tokens of a training sequence, and gradient steps.
 WINDOW = 24
 STEPS = 120
@@ -290,20 +292,20 @@ def _examples():
     classes = TokenClasses(frozenset())
 
     def run(texts):
-        found = [s for t in texts for s in training_sequences((t or b"").decode("utf-8", "replace"), classes)]
+        found = []
+        for text in texts:
+            sequences = training_sequences((text or b"").decode("utf-8", "replace"), classes)
+            if zlib.crc32(text or b"") % OTHERS == 0 or any(BEGIN in tags for _, tags, _ in sequences):
+                found += sequences
         return {"tokens": [s[0] for s in found], "tags": [s[1] for s in found], "written": [s[2] for s in found]}
 
     return run
 
 
 def train_field(documents: DataFrame) -> Model:
-    """The field fitted to a bounded sample of ``documents``, half of it with matches of the patterns."""
-    likely = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    texts = documents.select("doc_id", "text", F.coalesce(likely, F.lit(False)).alias("likely"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    sample = texts.filter("likely").orderBy(*order).limit(TRAINING_DOCUMENTS).union(
-        texts.filter("not likely").orderBy(*order).limit(TRAINING_DOCUMENTS)
-    )
+    """The field fitted to a bounded sample of ``documents``."""
+    chosen = documents.select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_DOCUMENTS)
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi")
     rows = map_columns(sample.select("text"), _examples, "tokens array<string>, tags array<int>, written array<double>").collect()
     return fit_field(sorted((r.tokens, r.tags, r.written) for r in rows))
 
