@@ -179,9 +179,9 @@ def test_field_finds_held_out_secrets(spark):
 
     texts = [f"{prose(rng, 20)} password={secret()} {prose(rng, 20)} 12 {prose(rng, 5)} 1999" for _ in range(150)]
     model = secret_scan.train_field(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    held_out = [f"{prose(rng, 10)} password {secret()} {prose(rng, 10)} 2004" for _ in range(40)]
+    held_out = [f"{prose(rng, 10)} passphrase={secret()} {prose(rng, 10)} 2004" for _ in range(40)]
     rows = secret_scan.find_secrets(spark.createDataFrame([*enumerate(held_out), (98, None), (99, "")], "doc_id long, text string"), model).collect()
-    hits = sum(len(r.spans) == 1 and held_out[r.doc_id][r.spans[0].start - 9:r.spans[0].start] == "password " for r in rows if r.doc_id < 98)
+    hits = sum(len(r.spans) == 1 and held_out[r.doc_id][r.spans[0].start - 11:r.spans[0].start] == "passphrase=" for r in rows if r.doc_id < 98)
     assert hits >= 36 and not any(r.spans for r in rows if r.doc_id >= 98)
 
 
