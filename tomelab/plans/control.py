@@ -89,6 +89,8 @@ def solve_values(
             flush()
 
     v, sweeps = control.value_iteration_arrays(p, r, gamma, tol, start, on_sweep=on_sweep, start_sweep=start_sweep)
+    if abs(r + gamma * (p @ v).max(axis=0) - v).max() >= tol:
+        raise ValueError(f"the state values still change after {sweeps} sweeps")
     flush()
     out = spark.createDataFrame([(s, float(v[s]), int(sweeps)) for s in range(len(v))], "state int, value double, sweeps int")
     write_table(out.coalesce(1), final)
