@@ -196,9 +196,26 @@ def test_logistic_newton_matches_numpy(spark, sf01):
     y = np.array([r[2] for r in rows])
     pts = spark.createDataFrame([(1.0, r[0], r[1], r[2]) for r in rows], "one double, x_1 double, x_2 double, y double")
     theta, it, status = linear.logistic_newton(pts, ["one", "x_1", "x_2"], "y", max_iter=50)
-    t2, it2, status2 = linear.logistic_newton_numpy(x, y, max_iter=50)
-    assert status == status2 and it == it2
-    assert np.allclose(theta, t2, rtol=1e-6, atol=1e-6)
+    want, steps = np.zeros(3), 0
+    while steps < 50:
+        p = 1 / (1 + np.exp(-x @ want))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (p - y))
+        steps += 1
+        if np.abs(step).sum() < 1e-5:
+            break
+        want -= step
+    assert (it, status) == (steps, "converged")
+    assert np.allclose(theta, want, rtol=1e-6, atol=1e-6)
+    theta, _, status = linear.logistic_newton(pts.where("y > 5"), ["one", "x_1", "x_2"], "y")
+    assert status == "singular" and not theta.any()
+
+
+def test_newton_job_scores_every_test_point(spark, sf01):
+    got = {r.point_id: r.probability for r in plans.logistic_newton_job(spark, sf01).collect()}
+    ids = duck(sf01).execute(
+        "SELECT point_id FROM points WHERE source = 'ds1' AND split = 'test' AND x_1 IS NOT NULL AND x_2 IS NOT NULL"
+    ).fetchall()
+    assert set(got) == {i for i, in ids} and all(0 <= p <= 1 for p in got.values())
 
 
 def test_step_trace_law_on_separable_data(spark, sf01):

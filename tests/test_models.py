@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tomelab.operators import judging, rating_model as RM, recommend
+from tomelab.plans import personalize
 
 
 def test_tower_gradients_match_finite_differences():
@@ -107,3 +108,30 @@ def test_paired_ttest_golden_p_value(spark):
     r = recommend.paired_ttest(df, "a", "b").collect()[0]
     assert abs(r.t_stat + 2.5072) < 1e-9
     assert abs(r.p_value - 0.0128) < 5e-5 and r.significance == "*"
+
+
+def test_best_per_user_ranks_by_fixed_weights(spark):
+    # Made-up vectors; the tower passes on a book vector's first value.
+    tower = RM.Tower(np.zeros((2 * RM.DIM, RM.HIDDEN)), np.zeros(RM.HIDDEN), np.zeros((RM.HIDDEN, 1)), np.zeros(1))
+    tower.w1[RM.DIM, 0] = tower.w2[0, 0] = 1.0
+    values = {"a": 2.0, "b": 5.0, "c": 5.0, "d": 1.0}
+    rows = [
+        (f"u{u}", u, book, at, None, [0.0] * RM.DIM, [value] + [0.0] * (RM.DIM - 1))
+        for u in (1, 2) for at, (book, value) in enumerate(values.items()) if (u, book) != (2, "b")
+    ]
+    pairs = spark.createDataFrame(rows, "user_id string, uid long, book_id string, bid long, y double, uvec array<double>, bvec array<double>")
+    top = RM.best_per_user(pairs, tower, "cf", 2)
+    got = sorted((r.user_id, r.rank, r.book_id, r.prediction) for r in top.collect())
+    assert got == [("u1", 1, "b", 5.0), ("u1", 2, "c", 5.0), ("u2", 1, "c", 5.0), ("u2", 2, "a", 2.0)]
+    assert "WindowGroupLimit" in top._jdf.queryExecution().toString()
+
+
+def test_recommended_books_carry_titles_and_authors(spark):
+    # Made-up catalogue records.
+    recs = spark.createDataFrame([("u", 1, "a"), ("u", 2, "b"), ("u", 3, "gone")], "user_id string, rank int, book_id string")
+    books = spark.createDataFrame(
+        [("a", "First", "", [("9", ""), ("2", ""), ("3", "Editor")]), ("a", "First", "", [("9", ""), ("2", ""), ("3", "Editor")]), ("b", "Second", "", [])],
+        "book_id string, title string, description string, authors array<struct<author_id: string, role: string>>",
+    )
+    got = {r.book_id: (r.title, r.author_ids) for r in personalize.describe_books(recs, books).collect()}
+    assert got == {"a": ("First", ["9", "2"]), "b": ("Second", []), "gone": (None, [])}

@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 LAMBDAS = (0.0, 0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 GRAM_RCOND = 1e-10
 
-# Iterative fits whose every step needs a full pass (Newton, gradient traces) run in
-# one task when the training set has at most this many rows (checked by a count);
-# larger sets take one distributed aggregate per step instead.
-LOCAL_FIT_MAX_ROWS = 2_000_000
-
 
 def gram(df: DataFrame, features: str, target: str, group: str | None = None) -> dict:
     """X'X, X'y, y'y and n (per ``group`` value if given) from partial sums per task."""
@@ -85,7 +80,7 @@ def logistic_newton(df: DataFrame, features: list[str], label: str, eps: float =
     """Unregularised logistic regression by Newton steps on the mean log-loss, from zero.
 
     Each step is one aggregate of the gradient and Hessian entries (built-in
-    expressions).  Returns (theta, iterations, status).
+    expressions).  Returns (theta, iterations, status); without rows, zeros and 'singular'.
     """
     d = len(features)
     theta = np.zeros(d)
@@ -99,7 +94,7 @@ def logistic_newton(df: DataFrame, features: list[str], label: str, eps: float =
         aggs = [F.avg((p - y) * cols[j]).alias(f"g{j}") for j in range(d)]
         aggs += [F.avg(p * (F.lit(1.0) - p) * cols[i] * cols[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
         r = df.agg(*aggs).collect()[0]
-        g = np.array([r[f"g{j}"] for j in range(d)])
+        g = np.array([r[f"g{j}"] for j in range(d)], dtype=float)
         h = np.zeros((d, d))
         for i in range(d):
             for j in range(i, d):
@@ -143,54 +138,3 @@ def logistic_trace_numpy(x: np.ndarray, y: np.ndarray, rate: float, max_iter: in
                 break
         loss = float(np.mean(np.logaddexp(0.0, -y * (x @ theta)))) if np.all(np.isfinite(theta)) else float("nan")
     return it, loss, status
-
-
-def logistic_newton_numpy(x: np.ndarray, y: np.ndarray, eps: float = 1e-5, max_iter: int = 1000):
-    """The same Newton iteration as ``logistic_newton`` over in-memory rows of one task."""
-    theta = np.zeros(x.shape[1])
-    status, it = "max_iter", 0
-    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        while it < max_iter:
-            z = x @ theta
-            p = np.where(z >= 0, 1.0 / (1.0 + np.exp(-np.abs(z))), np.exp(-np.abs(z)) / (1.0 + np.exp(-np.abs(z))))
-            g = x.T @ (p - y) / len(y)
-            h = (x * (p * (1 - p))[:, None]).T @ x / len(y)
-            it += 1
-            try:
-                step = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                status = "singular"
-                break
-            if not np.all(np.isfinite(step)):
-                status = "singular"
-                break
-            if np.abs(step).sum() < eps:
-                status = "converged"
-                break
-            theta = theta - step
-    return theta, it, status
-
-
-def fit_newton_per_group(df: DataFrame, group: str, features: list[str], label: str, eps: float = 1e-5, max_iter: int = 1000) -> DataFrame:
-    """Newton logistic fit per ``group`` value: (group, theta, iterations, status).
-
-    Groups of at most LOCAL_FIT_MAX_ROWS rows are fitted inside one task each; a larger
-    group is fitted with one distributed aggregate per step.
-    """
-    spark = df.sparkSession
-    sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
-    small = [g for g, n in sizes.items() if n <= LOCAL_FIT_MAX_ROWS]
-    out = []
-    if small:
-        def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-            x = pdf[features].to_numpy(dtype=np.float64)
-            theta, it, status = logistic_newton_numpy(x, pdf[label].to_numpy(dtype=np.float64), eps, max_iter)
-            return pd.DataFrame({group: [pdf[group].iloc[0]], "theta": [theta.tolist()], "iterations": [it], "status": [status]})
-
-        schema = f"{group} string, theta array<double>, iterations long, status string"
-        out += [tuple(r) for r in df.where(F.col(group).isin(small)).groupBy(group).applyInPandas(fit, schema).collect()]
-    for g, n in sizes.items():
-        if n > LOCAL_FIT_MAX_ROWS:
-            theta, it, status = logistic_newton(df.where(F.col(group) == g), features, label, eps, max_iter)
-            out.append((g, theta.tolist(), it, status))
-    return spark.createDataFrame(out, f"{group} string, theta array<double>, iterations long, status string")

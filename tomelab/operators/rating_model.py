@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 DIM = 64
 HIDDEN = 64
@@ -282,19 +283,9 @@ def epoch_updates(rows: DataFrame, tower: Tower, kind: str, lr: float, batch_siz
     return rows.mapInPandas(run, "kind string, id long, vec array<double>, n long, sse double")
 
 
-def averaged(updates: DataFrame, kind: str, old: DataFrame) -> DataFrame:
-    """Row-weighted mean of the updated vectors per id; untouched ids keep their vectors."""
-    part = updates.where(F.col("kind") == kind)
-    new = part.select("id", "n", F.posexplode("vec").alias("p", "v")).groupBy("id", "p").agg(
-        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v")
-    ).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("p", "v"))).alias("_s")).select(
-        "id", F.transform("_s", lambda s: s["v"].cast("float")).alias("vec")
-    )
-    return new.unionByName(old.join(new.select("id"), "id", "left_anti"))
-
-
-def score(rows: DataFrame, tower: Tower, kind: str) -> DataFrame:
-    """(rows..., prediction) with dropout off, tower broadcast with the function."""
+def score(rows: DataFrame, tower: Tower, kind: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(uid, bid, y, prediction) and the columns in ``keep``, with dropout off; the tower travels with the function."""
+    kept = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in keep)
     flat = tower.flat()
     n_in = tower.w1.shape[0]
 
@@ -304,9 +295,20 @@ def score(rows: DataFrame, tower: Tower, kind: str) -> DataFrame:
             if pdf.empty:
                 continue
             bt = make_batch(pdf, kind)
-            yield pd.DataFrame({"uid": pdf["uid"], "bid": pdf["bid"], "y": pdf["y"], "prediction": predict_rows(bt, t, kind)})
+            yield pd.DataFrame({"uid": pdf["uid"], "bid": pdf["bid"], "y": pdf["y"], "prediction": predict_rows(bt, t, kind),
+                                **{c: pdf[c] for c in keep}})
+
+    return rows.mapInPandas(run, "uid long, bid long, y double, prediction double" + kept)
+
+
+def best_per_user(pairs: DataFrame, tower: Tower, kind: str, n: int) -> DataFrame:
+    """The ``n`` highest predictions per ``user_id`` among ``pairs``, ranked from 1; ties go to the smaller ``book_id``.
 
-    return rows.mapInPandas(run, "uid long, bid long, y double, prediction double")
+    The cut comes right after scoring, so each task shuffles at most ``n`` rows per user.
+    """
+    by_score = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("book_id").asc())
+    scored = score(pairs, tower, kind, keep=("user_id", "book_id"))
+    return scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= n)
 
 
 def rmse_of(pred: DataFrame) -> float:

@@ -203,12 +203,11 @@ def logistic_newton_job(spark: SparkSession, tables_dir: str, source: str = "ds1
     pts = _points(spark, tables_dir).where(
         (F.col("source") == source) & F.col("x_1").isNotNull() & F.col("x_2").isNotNull()
     ).withColumn("one", F.lit(1.0))
-    fits = linear.fit_newton_per_group(pts.where(F.col("split") == "train"), "source", ["one", "x_1", "x_2"], "y")
-    write_table(fits, stage_path(spark, "logistic_newton_fit", tables_dir, source), overwrite=True)
-    th = F.col("theta")
-    z = th[0] + th[1] * F.col("x_1") + th[2] * F.col("x_2")
-    test = pts.where(F.col("split") == "test").join(F.broadcast(fits), "source")
-    return test.select("point_id", vectors.sigmoid(z).alias("probability"), F.col("y").alias("label"))
+    theta, iterations, status = linear.logistic_newton(pts.where(F.col("split") == "train"), ["one", "x_1", "x_2"], "y")
+    fit = spark.createDataFrame([(source, theta.tolist(), iterations, status)], "source string, theta array<double>, iterations long, status string")
+    write_table(fit, stage_path(spark, "logistic_newton_fit", tables_dir, source), overwrite=True)
+    z = sum((F.lit(float(t)) * F.col(c) for t, c in zip(theta, ("one", "x_1", "x_2"))), F.lit(0.0))
+    return pts.where(F.col("split") == "test").select("point_id", vectors.sigmoid(z).alias("probability"), F.col("y").alias("label"))
 
 
 def logistic_step_trace_job(spark: SparkSession, tables_dir: str, rates=(0.1, 10.0), max_iter: int = 100_000) -> DataFrame:

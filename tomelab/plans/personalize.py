@@ -14,7 +14,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tomelab.functions.common import bounded_broadcast
 from tomelab.operators import catalog, features, judging, rating_model as RM, recommend
@@ -55,11 +54,7 @@ def recommend_top_n(spark: SparkSession, d: str, kind: str, n: int = TOP_N) -> D
         side = side.join(RM.author_vectors_per_book(side.select("bid", "acodes").distinct(), authors_v), "bid", "left")
     users = cohort.join(users_v.select(F.col("id").alias("uid"), F.col("vec").alias("uvec")), "uid").select("user_id", "uid", "uvec")
     pairs = side.crossJoin(F.broadcast(users)).join(bounded_broadcast(seen), ["user_id", "book_id"], "left_anti")
-    scored = RM.score(pairs, tower, kind).join(F.broadcast(users.select("user_id", "uid")), "uid").join(
-        candidate_books(spark, d), "bid"
-    )
-    w = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("book_id").asc())
-    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    top = RM.best_per_user(pairs, tower, kind, n)
     return top.select(F.lit(kind).alias("model"), "user_id", F.col("rank").cast("int"), "book_id", F.col("prediction").alias("score"))
 
 
@@ -87,8 +82,25 @@ def recommendation_overlap_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def personalized_top_n_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both models' top ten per cohort user with their overlap; the overlap summary is written."""
-    return recommendation_overlap_job(spark, tables_dir)
+    """Both models' top ten per cohort user with titles and primary authors, and how many books the two lists share."""
+    recs = recommendations_table(spark, tables_dir)
+    shared = recommend.recommendation_overlap(recs, "cf", "hybrid")[0].select("user_id", "n_shared")
+    return describe_books(recs, load(spark, tables_dir, "books")).join(shared, "user_id").select(
+        "user_id", "model", "rank", "book_id", "title", "author_ids", "score", "n_shared"
+    )
+
+
+def describe_books(recs: DataFrame, books: DataFrame) -> DataFrame:
+    """``recs`` with each book's ``title`` and ``author_ids`` (primary authors in source order, empty when none).
+
+    Only the recommended books' records are grouped; a book missing from ``books`` has a null title.
+    """
+    wanted = bounded_broadcast(recs.select("book_id").distinct())
+    records = catalog.dedupe_books(books.select("book_id", "title", "description", "authors").join(wanted, "book_id", "left_semi"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "author_id")))
+    authors = features.primary_authors(records).groupBy("book_id").agg(in_order["author_id"].alias("author_ids"))
+    described = recs.join(records.select("book_id", "title"), "book_id", "left").join(authors, "book_id", "left")
+    return described.withColumn("author_ids", F.coalesce("author_ids", F.array().cast("array<string>")))
 
 
 def pool_author_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
