@@ -151,6 +151,19 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert all("Visit" not in got[i] and WORDS[i] in got[i] for i in range(1, 5))
 
 
+def test_copies_and_shared_passages_go_whole(spark):
+    copied = "Dear all\n\nthe river market opens again in the summer morning\nBest wishes\nAnna"
+    listed = "milk\nbread\nsalt\nold cheese\nred wine"
+    texts = [copied, copied, f"first own words\n{listed}\nBest wishes", f"{listed}\nother own words\nBest wishes\nOtto"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1, copied), (None, copied), (None, "Anna\nsaid so"), (1, "Anna\nwas here")]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), "dropped").collect()
+    left = sorted((-1 if r.doc_id is None else r.doc_id, r.text.strip(), r.dropped) for r in got)
+    assert left == [
+        (-1, "", 4), (-1, "Anna\nsaid so", 0), (0, copied, 0), (1, "", 4), (1, "", 4), (1, "Anna\nwas here", 0),
+        (2, texts[2], 0), (3, "other own words\nBest wishes\nOtto", 5),
+    ]
+
+
 def test_viterbi_equals_stepwise_decoding():
     rng = np.random.default_rng(5)
     for n in (1, 2, 7, 90, 500):
