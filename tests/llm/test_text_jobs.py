@@ -151,6 +151,15 @@ def test_recurring_templates_stay_in_the_first_document(spark):
     assert all("Visit" not in got[i] and WORDS[i] in got[i] for i in range(1, 5))
 
 
+def test_templates_that_share_a_leaf_are_told_apart(spark):
+    rng = random.Random(8)
+    kinds = [[f"{w}{kind}" for w in rng.choices(WORDS, k=21)] for kind in "abc"]
+    texts = [" ".join(["we", "now", "offer", "you", *kind[:9], name, *kind[10:]]) for kind in kinds for name in ("Anna", "Otto")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(rows).collect()}
+    assert got == {i: "" if i % 2 else t for i, t in enumerate(texts)}
+
+
 def test_copies_and_shared_passages_go_whole(spark):
     copied = "Dear all\n\nthe river market opens again in the summer morning\nBest wishes\nAnna"
     listed = "milk\nbread\nsalt\nold cheese\nred wine"
