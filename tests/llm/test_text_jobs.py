@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tomelab.llm import fertility, host_paths, line_templates, mixing, packing, preferences, secret_scan, sharding, simhash, topk
 from tomelab.llm.components import connected_components
 from tomelab.llm.tokens import vocabulary_path
@@ -222,3 +224,24 @@ def test_rates_meet_the_targets(spark):
     targets = tokens.sum() * np.array([0.6, 0.3, 0.1])
     rates = mixing.rates_after(p, mixing.fit_rates(members, targets))
     assert (rates >= 0).all() and np.abs((tokens * rates) @ p - targets).max() < 0.001 * tokens.sum()
+
+
+def test_stages_take_repeated_and_null_ids(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [prose(rng, 200) for _ in range(40)]
+    rows = [(i if i < 30 else None, t, "en", "a") for i, t in enumerate(texts)] + [(3, texts[3], "en", "a")] * 4 + [(4, prose(rng, 200), "en", "a")]
+    table = spark.createDataFrame(rows, DOCS).withColumn("n_chars", F.length("text").cast("long"))
+
+    spark.range(30).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def counted(stage):
+        return Counter((r.doc_id, r.text) for r in stage(spark, table, str(tmp_path)).collect())
+
+    every = Counter((r[0], r[1]) for r in rows)
+    assert counted(corpus_pipeline.keep_good_documents) == every
+    assert counted(corpus_pipeline.drop_boilerplate_lines) == every
+    assert counted(corpus_pipeline.drop_near_duplicates) == Counter(set(every))
+    mixed = counted(corpus_pipeline.mix_domains)
+    assert mixed[3, texts[3]] in (0, 5, 10) and 30 <= sum(mixed.values()) <= 60 and any(i is None for i, _ in mixed)
+    packed = Counter(r.doc_id for r in corpus_pipeline.pack_sequences(spark, table, str(tmp_path)).collect())
+    assert packed == Counter(r[0] for r in rows)

@@ -164,17 +164,20 @@ def fit_rates(members: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
     return steps
 
 
-def mix_documents(documents: DataFrame, labels: DataFrame, targets: list[float], vocabulary: str | None = None) -> DataFrame:
+def mix_documents(
+    documents: DataFrame, labels: DataFrame, targets: list[float], vocabulary: str | None = None, key: str = "doc_id"
+) -> DataFrame:
     """``(doc_id, n_tokens, posterior, rate)`` for every row of ``documents``.
 
     ``targets`` holds the wanted share of each domain in the whole number of tokens, which
     stays as it is.  ``rate`` is the expected number of copies.  A null or blank text has no
     tokens and is judged by how common the domains are.  Repeated rows are rated one by one.
+    ``key`` names the column that the result has as ``doc_id``; labels always go by doc_id.
     """
     model = read_vocabulary(vocabulary or vocabulary_path("piece_bpe_32k.model"))
     weights = fit_classifier(documents, labels, len(targets), model)
     members = write_stage(
-        map_columns(documents.select("doc_id", "text"), partial(_posteriors, weights, model), "doc_id long, n_tokens long, posterior array<double>"),
+        map_columns(documents.select(F.col(key).alias("doc_id"), "text"), partial(_posteriors, weights, model), "doc_id long, n_tokens long, posterior array<double>"),
         "domain-posteriors",
     )
     total = members.agg(F.sum("n_tokens")).first()[0] or 0
