@@ -209,6 +209,18 @@ def test_field_finds_held_out_secrets(spark):
     assert hits >= 36 and not any(r.spans for r in rows if r.doc_id >= 98)
 
 
+def test_field_learns_from_rare_secrets(spark, monkeypatch):
+    rng = random.Random(10)  # all credentials here are made up
+
+    def text(name):
+        return f"{prose(rng, 20)} {name}={''.join(rng.choices('0123456789abcdef', k=18))} {prose(rng, 20)} 1999"
+
+    monkeypatch.setattr(secret_scan, "TRAINING_DOCUMENTS", 30)
+    texts = [text("password") if i % 200 == 0 else f"{prose(rng, 40)} 12" for i in range(6000)]
+    model = secret_scan.train_field(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sum(map(bool, secret_scan.Tagger(model).spans([text("passphrase") for _ in range(40)]))) >= 36
+
+
 def test_pages_are_read_at_their_hosts_path(spark):
     page = '<nav>Menu</nav><div class="wrap"><div class="post-{i} main"><h2>Title &amp; {i}</h2><p>Some <b>text</b> here<br>now<p>More text {i}</div><div class="comments"><p>A long remark by a reader, longer than all</div></div><footer>End'
     rows = [(i, "http://www.a.example/x", page.format(i=i)) for i in range(4)] + [(8, None, None), (9, "http://b.example", "plain")]

@@ -2,7 +2,7 @@
 
 The field tags tokens as the beginning of a secret, its inside, or neither.  It sees each
 token's shape, the tokens around it and how the whole text is written, and learns from
-tokens that the patterns cover in a bounded sample of the documents.  The most likely tags
+tokens that the patterns cover in a bounded number of documents, found in the whole table.  The most likely tags
 of whole texts are found by Viterbi decoding.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import pickle
 import re
-import zlib
 from collections import Counter
 from functools import partial
 
@@ -31,9 +30,11 @@ PATTERNS = {
 #: The same for runs that can only match as a whole, which reads long texts faster.
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: At most this many documents train the field, those with the smallest hashed ids; of those without a pattern's match one in OTHERS counts.
-TRAINING_DOCUMENTS = 20_000
-OTHERS = 16
+#: What Spark looks for to find texts with a match; it may also find a few more.
+_LIKELY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
+
+#: At most this many texts with a pattern's match, and as many of all texts, train the field: those with the smallest hashes.
+TRAINING_DOCUMENTS = 2000
 #: Tokens of a training sequence, and gradient steps.
 WINDOW = 24
 STEPS = 120
@@ -292,20 +293,21 @@ def _examples():
     classes = TokenClasses(frozenset())
 
     def run(texts):
-        found = []
-        for text in texts:
-            sequences = training_sequences((text or b"").decode("utf-8", "replace"), classes)
-            if zlib.crc32(text or b"") % OTHERS == 0 or any(BEGIN in tags for _, tags, _ in sequences):
-                found += sequences
+        found = [s for t in texts for s in training_sequences((t or b"").decode("utf-8", "replace"), classes)]
         return {"tokens": [s[0] for s in found], "tags": [s[1] for s in found], "written": [s[2] for s in found]}
 
     return run
 
 
 def train_field(documents: DataFrame) -> Model:
-    """The field fitted to a bounded sample of ``documents``."""
-    chosen = documents.select(F.col("doc_id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(TRAINING_DOCUMENTS)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"), "left_semi")
+    """The field fitted to a bounded sample of ``documents``, for which the whole table is searched for matches of the patterns."""
+    texts = documents.select("text", F.xxhash64("text").alias("version"))
+
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.select("version").distinct().orderBy("version").limit(TRAINING_DOCUMENTS)
+
+    chosen = smallest(texts.filter(F.col("text").rlike(_LIKELY))).union(smallest(texts))
+    sample = texts.join(F.broadcast(chosen), "version", "left_semi").dropDuplicates(["version"])
     rows = map_columns(sample.select("text"), _examples, "tokens array<string>, tags array<int>, written array<double>").collect()
     return fit_field(sorted((r.tokens, r.tags, r.written) for r in rows))
 
