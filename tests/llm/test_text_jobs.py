@@ -52,6 +52,13 @@ def test_quality_rules_keep_prose_and_reject_repetition(spark, docs):
     assert fertility.judge_quality(empty(spark)).count() == 0
 
 
+def test_quality_rules_tell_labelled_documents_apart(spark, sf01):
+    judged = fertility.judge_quality(spark.read.parquet(f"{sf01}/documents.parquet")).filter("not base_failed")
+    kept = judged.join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = dict(kept.collect())
+    assert shares[0] <= 0.3 and shares[1] >= 0.97
+
+
 def test_fingerprints_and_components_match_brute_force(spark, docs):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     for r in docs.collect():

@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +24,22 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Measures with bands, and the least distance of a band's ends from the quartiles.
-BANDS = {"chars_per_token": 0.1, "byte_share": 0.02, "token_entropy": 0.5}
-#: How many quartile distances beyond the quartiles a band reaches.
-REACH = 2.5
-#: Ratios of short texts scatter more: a text of this many tokens gets a band sqrt(2) times as wide as a very long one.
-SHORT_TOKENS = 400
+
+class Band(NamedTuple):
+    """How far beyond the quartiles a measure may lie: ``reach`` quartile distances, at least ``least``.
+
+    Ratios of short texts scatter more: a text of ``short_tokens`` tokens gets a band
+    sqrt(2) times as wide as a very long one.
+    """
+
+    reach: float
+    least: float
+    short_tokens: int
+
+
+#: Chosen on one half of a labelled corpus, where rejecting all good documents counted ten times as much as keeping all bad ones.
+#: On the other half they keep 99 % of the good documents and 19 % of the bad ones that pass the base rules.
+BANDS = {"chars_per_token": Band(1.5, 0.05, 800), "byte_share": Band(0.75, 0.02, 0), "token_entropy": Band(0.75, 0.25, 400)}
 
 _MEASURES = (
     "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -104,7 +115,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def fit_bands(measured: DataFrame, reach: float = REACH) -> DataFrame:
+def fit_bands(measured: DataFrame) -> DataFrame:
     """Per language and measure, the quartiles and how far beyond them long texts may lie.
 
     All documents that pass the base rules count.  One row per language.
@@ -113,25 +124,25 @@ def fit_bands(measured: DataFrame, reach: float = REACH) -> DataFrame:
         *[F.percentile_approx(m, [0.25, 0.75], 10000).alias(m) for m in BANDS]
     )
     bands = []
-    for m, least in BANDS.items():
+    for m, band in BANDS.items():
         low, high = F.col(m)[0], F.col(m)[1]
-        beyond = F.greatest(F.lit(reach) * (high - low), F.lit(least))
+        beyond = F.greatest(F.lit(band.reach) * (high - low), F.lit(band.least))
         bands += [low.alias(f"{m}_low"), high.alias(f"{m}_high"), beyond.alias(f"{m}_beyond")]
     return quartiles.select(F.col("language").alias("band_language"), *bands)
 
 
-def judge_quality(documents: DataFrame, vocabulary: str | None = None, reach: float = REACH) -> DataFrame:
+def judge_quality(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """One row per document with its measures, ``base_failed`` and ``kept``.
 
     A document is kept when it passes the base rules and each measure lies in its
     language's band.  An empty table gives an empty result.
     """
     measured = write_stage(measure_fertility(documents, vocabulary).withColumn("base_failed", base_failed()), "fertility")
-    fits, scatter = F.lit(True), F.sqrt(1 + SHORT_TOKENS / F.nullif("n_tokens", F.lit(0)))
-    for m in BANDS:
-        beyond = F.col(f"{m}_beyond") * scatter
+    fits = F.lit(True)
+    for m, band in BANDS.items():
+        beyond = F.col(f"{m}_beyond") * F.sqrt(1 + band.short_tokens / F.nullif("n_tokens", F.lit(0)))
         fits &= F.col(m).between(F.col(f"{m}_low") - beyond, F.col(f"{m}_high") + beyond)
-    bands = write_stage(fit_bands(measured, reach), "fertility-bands")  # its size is known, so Spark needn't shuffle documents by language
+    bands = write_stage(fit_bands(measured), "fertility-bands")  # its size is known, so Spark needn't shuffle documents by language
     judged = measured.join(bands, F.col("language") == F.col("band_language"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False))).select(
         *measured.columns, "kept"
