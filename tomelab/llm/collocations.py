@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tomelab.llm.tasks import read_table, write_stage
 
 #: Text bytes of a shard, on average; a task holds one shard at a time.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: Bits of the largest candidate bitmap (16 MB), and bits per candidate in smaller ones.
 MOST_BITS = 1 << 27
 BITS_EACH = 32
