@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelab.llm.tasks import map_columns, read_table, write_stage
-from tomelab.llm.tokens import WordTokens, kept_in_worker, read_vocabulary, vocabulary_path
+from tomelab.llm.tokens import WordTokens, decoded, kept_in_worker, read_vocabulary, vocabulary_path
 
 #: Domains of the labelled documents, and the share of training tokens that each should have.
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
@@ -49,10 +49,10 @@ def _described_words(vocabulary: bytes) -> WordTokens:
 
     pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
 
-    def describe(words: list[str]) -> list[bytes]:
+    def describe(words: list[bytes]) -> list[bytes]:
         return [
-            array("I", (*_word_features(word.encode()), len(ids))).tobytes()
-            for word, ids in zip(words, pieces.encode(words, num_threads=1))
+            array("I", (*_word_features(word), len(ids))).tobytes()
+            for word, ids in zip(words, pieces.encode(decoded(words), num_threads=1))
         ]
 
     return WordTokens(describe)
