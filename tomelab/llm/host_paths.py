@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tomelab.llm.tasks import map_columns, read_table, write_stage
 
-#: A container inside another one is the better one while it holds this share of the text.
+#: A container inside another one is the better one while it holds this share of the text and only boxes are beside it.
 CORE_SHARE = 0.8
+#: What looks like an aside isn't one when it has the article or title and this share of the page's text.
+WRAPPER_SHARE = 0.5
 #: Least share of a host's votes that lets a path win.
 VOTE_SHARE = 0.1
 
@@ -35,7 +37,9 @@ _WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 #: Elements whose content is not markup.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "xmp"}
 #: Elements that never hold main text.
-ASIDE = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object"}
+ASIDE = RAW | {"head", "nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "svg", "object"}
+#: Elements that mark an article and its title.
+ARTICLE = {"article", "main", "h1"}
 #: Words in classes, ids and roles of what is not main text.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -53,26 +57,31 @@ VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embe
 
 
 class Page(NamedTuple):
-    """A page's containers, as path and parent, and its blocks of main text, as container and text."""
+    """A page's containers, as path and parent, and its blocks of main text, as container and text.
+
+    ``asides`` holds the containers that look like asides, ``titled`` the container of each article or title.
+    """
 
     paths: list[str]
     parents: list[int]
     blocks: list[tuple[int, str]]
+    asides: set[int]
+    titled: list[int]
 
 
 @lru_cache(maxsize=10_000)
-def _kind(name: str, rest: str) -> tuple[str, bool]:
-    """An element's step in a path, its tag and classes without digits, and whether it holds no main text."""
+def _kind(name: str, rest: str) -> tuple[str, bool, bool]:
+    """An element's step in a path, its tag and classes without digits, whether it is an aside, and whether it looks like one."""
     hints = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _HINTS.finditer(rest)}
     words = {w.lower() for value in hints.values() for w in _WORDS.findall(value)}
     classes = sorted(set(re.sub(r"\d+", "", hints.get("class", "")).split()))
     own = name not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS)
-    return ".".join([name, *classes]), name in ASIDE or own or bool(_HIDDEN.search(rest))
+    return ".".join([name, *classes]), name in ASIDE or bool(_HIDDEN.search(rest)), own or name == "form"
 
 
 def parse_page(source: str) -> Page:
     """Read a page's whole source, closed properly or not."""
-    page = Page([""], [-1], [])
+    page = Page([""], [-1], [], set(), [])
     opened: list[tuple[str, int, bool]] = [("", 0, False)]
     pieces: list[str] = []
 
@@ -97,50 +106,84 @@ def parse_page(source: str) -> Page:
         if name == "br":
             pieces.append("\n")
             continue
-        if name in BLOCKS or name in ASIDE:
+        if name in BLOCKS or name in ASIDE or name == "form":
             end_block()
             if opened[-1][0] == "p" and not tag["close"]:  # a paragraph ends where the next block begins
                 opened.pop()
-        if name in VOID or not (name in CONTAINERS or name in ASIDE or name in BLOCKS):
+        if name in VOID or not (name in CONTAINERS or name in ASIDE or name in BLOCKS or name == "form"):
             continue
         if tag["close"]:
             depth = next((d for d in range(len(opened) - 1, 0, -1) if opened[d][0] == name), 0)
             if depth:
                 del opened[depth:]
             continue
-        step, aside = _kind(name, tag["rest"])
+        step, aside, seems_aside = _kind(name, tag["rest"])
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(source, at)
             at = end.start() if end else len(source)
             continue
         _, container, hidden = opened[-1]
-        if name in CONTAINERS:
+        if name == "header" and any(o[0] in ("article", "main") for o in opened):
+            aside = False  # an article's own header holds its title
+        if name in CONTAINERS or seems_aside:
             page.paths.append(f"{page.paths[container]}>{step}")
             page.parents.append(container)
             container = len(page.paths) - 1
-        if name in CONTAINERS or aside:
+            if seems_aside:
+                page.asides.add(container)
+        if name in ARTICLE and not hidden:
+            page.titled.append(container)
+        if name in CONTAINERS or name in ASIDE or aside or seems_aside:
             opened.append((name, container, hidden or aside))
     end_block()
-    return page
+    return _without_asides(page)
+
+
+def _sums(page: Page, values: list[int]) -> list[int]:
+    """Per container, its own value and those of all containers inside it."""
+    sums = values.copy()
+    for at in range(len(sums) - 1, 0, -1):
+        sums[page.parents[at]] += sums[at]
+    return sums
+
+
+def _measured(page: Page) -> tuple[list[int], list[int], list[int]]:
+    """Per container, the characters of its own blocks, of all blocks inside it, and the titles and articles inside it."""
+    own, titles = [0] * len(page.paths), [0] * len(page.paths)
+    for container, text in page.blocks:
+        own[container] += len(text)
+    for container in page.titled:
+        titles[container] += 1
+    return own, _sums(page, own), _sums(page, titles)
+
+
+def _without_asides(page: Page) -> Page:
+    """The page without the text of asides; what wraps the whole page or its article isn't one, whatever its class or tag."""
+    if not page.asides:
+        return page
+    _, sizes, titles = _measured(page)
+    gone = [False] * len(page.paths)
+    for at in range(1, len(gone)):
+        wraps = sizes[at] == sizes[0] or (titles[at] > 0 and sizes[at] >= WRAPPER_SHARE * sizes[0])
+        gone[at] = gone[page.parents[at]] or (at in page.asides and not wraps)
+    return page._replace(blocks=[block for block in page.blocks if not gone[block[0]]])
 
 
 def best_container(page: Page) -> tuple[int, int]:
     """The container that holds the main text, and that text's length.
 
-    From the page down, a container is left for one inside it that holds most of its text;
-    an article is never left.
+    From the page down, a container is left for one inside it that holds most of its text,
+    unless text of its own or a title would stay behind.  An article is never left, and
+    always preferred to what is around it.
     """
-    sizes = [0] * len(page.paths)
-    for container, text in page.blocks:
-        sizes[container] += len(text)
-    for at in range(len(sizes) - 1, 0, -1):
-        sizes[page.parents[at]] += sizes[at]
+    own, sizes, titles = _measured(page)
     best = 0
     for at in range(1, len(sizes)):
         if page.parents[at] == best and sizes[at] >= CORE_SHARE * sizes[best] and sizes[at]:
             if re.search(r">article[^>]*$", page.paths[best]):
                 break
-            best = at
+            if re.search(r">(?:article|main)\b[^>]*$", page.paths[at]) or (not own[best] and titles[at] == titles[best]):
+                best = at
     return best, sizes[best]
 
 
@@ -187,9 +230,9 @@ def host_of(url):
 def host_consensus(pages: DataFrame) -> DataFrame:
     """``(host, paths)``: the paths with enough of a host's votes, most votes first, ties to the most text."""
     votes = map_columns(pages.select(host_of(F.col("url")).alias("host"), "html"), _vote, "host string, path string, size long")
-    counted = votes.filter("host <> '' and path is not null").groupBy("host", "path").agg(
+    counted = write_stage(votes.filter("host <> '' and path is not null").groupBy("host", "path").agg(
         F.count("*").alias("votes"), F.sum("size").alias("size")
-    )
+    ), "path-votes")
     total = counted.groupBy("host").agg(F.sum("votes").alias("all_votes"))
     winners = counted.join(total, "host").filter(F.col("votes") >= VOTE_SHARE * F.col("all_votes"))
     ranked = F.sort_array(F.collect_list(F.struct("votes", "size", "path")), asc=False)
