@@ -264,3 +264,56 @@ def test_stages_take_repeated_and_null_ids(spark, tmp_path):
     assert mixed[3, texts[3]] in (0, 5, 10) and 30 <= sum(mixed.values()) <= 60 and any(i is None for i, _ in mixed)
     packed = Counter(r.doc_id for r in corpus_pipeline.pack_sequences(spark, table, str(tmp_path)).collect())
     assert packed == Counter(r[0] for r in rows)
+
+
+def main_text(source):
+    page = host_paths.parse_page(source)
+    return host_paths.text_at(page, {host_paths.best_container(page)[0]})
+
+
+def test_pages_keep_all_of_their_main_text():
+    body = "<p>" + "long text " * 40 + "</p>"
+    text = ("long text " * 40).strip()
+    menu = '<div class="menu">Home</div>'
+    assert main_text(f"<div class=post><h1>Title</h1><p>Intro</p><div class=text>{body}</div></div>") == f"Title Intro {text}"
+    assert main_text(f"<div class=post>{menu}<div><h1>Title</h1></div><div class=text>{body}</div></div>") == f"Title {text}"
+    assert main_text(f"<form id=f>{menu}<div><h1>Title</h1>{body}</div><form>Name <input></form></form>") == f"Title {text}"
+    assert main_text(f'<div class="has-sidebar"><h1>Title</h1>{body}<div class="sidebar">Other news</div></div>') == f"Title {text}"
+    assert main_text(f"<div><div>Site</div><article><header><h1>Title</h1></header>{body}</article></div>") == f"Title {text}"
+    assert main_text(f"<header><h1>Site</h1></header><div>{body}</div><div class=comments>{body}{body}</div>") == text
+    assert main_text("<b>odd" + "<div>" * 3000 + "deep") == "odd deep" and main_text("") == ""
+
+
+def test_common_short_lines_stay(spark):
+    code = "for {0} in {0}s:\n{{\nread {0}\n}}\n\nif {0}\n{{\nstop {0}\n}}\nend"
+    texts = [code.format(f"{w}{k}") for w in WORDS for k in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(rows).collect()} == dict(enumerate(texts))
+
+
+def test_null_and_repeated_ids(spark):
+    rng = np.random.default_rng(11)
+    vectors = [(i % 50, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(100)]
+    table = spark.createDataFrame(vectors, "id long, values array<double>")
+    few = topk.highest_products(table, table, 5).collect()
+    assert len(few) == 250 and len({(r.query_id, r.rank) for r in few}) == 250
+    texts = ["stone river summer market", "Stone river summer market", "letters", None]
+    rows = [(None, texts[0]), (7, texts[1]), (9, texts[2]), (None, texts[3]), (None, None)]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, (r.component_id for r in got))) == ["7", "7", "9", "None", "None"]
+    turns = spark.createDataFrame([(None, "chosen", 0, "user", "Hi"), (1, "chosen", 0, "user", "Hi")], "pair_id long, side string, turn long, role string, text string")  # made-up chat turns
+    assert [r.pair_id for r in preferences.format_preferences(turns).collect()] == [1]
+    assert preferences.format_preferences(turns.limit(0)).count() == 0
+    same = spark.createDataFrame([(None, "a", 1)] * 30, "doc_id long, text string, block int")
+    slots = sharding.number_slots(sharding.shard_documents(same, 4), "shard", "doc_id").collect()
+    assert sorted(r.slot for r in slots) == list(range(30))
+
+
+def test_tokens_equal_the_tokenizers(docs):
+    from tomelab.llm.tokens import read_vocabulary, word_end_tokens
+
+    path = vocabulary_path("word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), word_end_tokens(read_vocabulary(path))
+    texts = ["İ. İ, İstanbul!", "é, É. é, don't. we'LL, it's! 3, a3. %% a.b. ΑΣ. ß! ×. a×, ÀB,", "Å. K. ŉ. ?! end.\nNew,\tline; a . b ., c", "x\u00a0y. e\u0301. q\u0307,"]
+    for text, ids in zip(texts, words.texts([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -157,8 +157,8 @@ def pack_documents(
 
     A document is its text's token ids and an end token, so a null or empty text is one
     token long.  Documents longer than ``capacity`` are cut into pieces of that length and
-    a shorter last one.  Offsets leave no gap within a sequence.  Repeated rows are packed
-    each for itself.  With ``keep_ids``, ``ids`` holds the piece's token ids as
+    a shorter last one.  Offsets leave no gap within a sequence.  Repeated rows and ids, null
+    ones too, are packed each for itself.  With ``keep_ids``, ``ids`` holds the piece's token ids as
     little-endian 32-bit numbers.
     """
     model = read_vocabulary(vocabulary or vocabulary_path("word_bpe_49k.json"))
@@ -166,7 +166,7 @@ def pack_documents(
     volume = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     pieces = map_columns(texts, partial(_cut, model, capacity, keep_ids), _PIECES)
     groups = -(-volume // GROUP_BYTES) or 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     if not keep_ids:
         dealt = dealt.drop("ids")
 

@@ -49,11 +49,11 @@ def format_preferences(turns: DataFrame, role: str = "assistant") -> DataFrame:
     ``turns`` has ``pair_id``, ``side`` (``chosen`` or ``rejected``), ``turn``, ``role`` and
     ``text``.  The prompt is the longest run of first turns with equal role and text on
     both sides, nulls included; a null role or text is rendered empty.  Repeated rows count
-    once, and turns of one number are ordered by role and text.  When one side is missing or
+    once, turns without a pair_id are left out, and turns of one number are ordered by role and text.  When one side is missing or
     only continues the other, the shorter completion is empty.
     """
     said = F.struct("turn", "role", "text")
-    sides = turns.groupBy("pair_id").agg(*[
+    sides = turns.filter("pair_id is not null").groupBy("pair_id").agg(*[
         F.sort_array(F.collect_set(F.when(F.col("side") == side, said))).alias(side) for side in ("chosen", "rejected")
     ])
     chosen, rejected = F.col("chosen"), F.col("rejected")

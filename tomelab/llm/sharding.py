@@ -41,22 +41,22 @@ def jump_shard(key: Column, shards: int) -> Column:
 
 
 def number_slots(rows: DataFrame, shard: str, key: str) -> DataFrame:
-    """Add ``slot``: each shard's rows numbered without a gap from 0, in blocks that hash buckets of the key form.
+    """Add ``slot``: each shard's rows numbered without a gap from 0, in blocks that hash buckets of the rows form.
 
     A shard's rows are never sorted in one task: blocks are counted first, and each block
     numbers its rows from the sum of the blocks before it.
     """
     blocks = max(1, -(-rows.count() // ROWS_PER_BLOCK))
-    dealt = rows.withColumn("slot_block", F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(blocks)))
-    sizes = dealt.groupBy(F.col(shard).alias("block_shard"), F.col("slot_block").alias("block")).count()
-    before = F.sum("count").over(Window.partitionBy("block_shard").orderBy("block")) - F.col("count")
-    starts = sizes.select("block_shard", "block", before.alias("slot_start"))
+    dealt = rows.withColumn("slot_block", F.pmod(F.xxhash64(F.lit("slot"), *rows.columns), F.lit(blocks)))
+    sizes = dealt.groupBy(F.col(shard).alias("slot_block_shard"), F.col("slot_block").alias("slot_block_at")).count()
+    before = F.sum("count").over(Window.partitionBy("slot_block_shard").orderBy("slot_block_at")) - F.col("count")
+    starts = sizes.select("slot_block_shard", "slot_block_at", before.alias("slot_start"))
     within = F.row_number().over(Window.partitionBy(shard, "slot_block").orderBy(key)) - 1
     return (
         dealt.withColumn("slot", within)
-        .join(starts, (F.col(shard) == F.col("block_shard")) & (F.col("slot_block") == F.col("block")))
+        .join(starts, (F.col(shard) == F.col("slot_block_shard")) & (F.col("slot_block") == F.col("slot_block_at")))
         .withColumn("slot", F.col("slot") + F.col("slot_start"))
-        .drop("slot_block", "block_shard", "block", "slot_start")
+        .drop("slot_block", "slot_block_shard", "slot_block_at", "slot_start")
     )
 
 

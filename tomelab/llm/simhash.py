@@ -175,17 +175,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     """``(doc_id, fp, component_id)`` for every row of ``documents``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are linked, and
-    ``component_id`` is the smallest doc_id that links lead to.  A null or blank text has
-    fingerprint zero.  Equal fingerprints count once in the search, so copies cost nothing;
+    ``component_id`` is the smallest doc_id that links lead to, null where all are null.  A
+    null or blank text has fingerprint zero.  Equal fingerprints count once in the search, so copies cost nothing;
     repeated rows come back repeated.  An empty table gives an empty result.
     """
     prints = write_stage(
         map_columns(documents.select("doc_id", "text"), partial(_fingerprints, shingle_words), "doc_id long, fp long"),
         "fingerprints",
     )
-    distinct = write_stage(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    reached = connected_components(link_fingerprints(distinct, max_distance))
-    classes = distinct.join(reached, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    distinct = write_stage(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    reached = connected_components(link_fingerprints(distinct.select(F.col("fp").alias("node"), "fp"), max_distance))
+    placed = write_stage(distinct.join(reached, distinct["fp"] == reached["node"], "left").select("fp", "least", F.coalesce("component", "fp").alias("component")), "fingerprint-components")
+    classes = placed.join(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fp", "component_id")
     return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 

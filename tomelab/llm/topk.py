@@ -70,12 +70,13 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     """``(query_id, rank, id, score)``: for each query the ``k`` rows of ``vectors`` with the highest inner product.
 
     Both tables have ``id`` (long) and ``values`` (array of double, without nulls).  Rows
-    with the query's own id are left out; ties go to the smaller id; with fewer than ``k``
+    with the query's own id are left out; an id that several queries share is searched once,
+    with the least of their vectors; ties go to the smaller id; with fewer than ``k``
     other rows all of them return.  A shorter vector counts as padded with zeros.  Scores
     of whole numbers are exact below 2^53.
     """
     shards, n_shards = _packed(vectors, SHARD_ROWS, "shard")
-    blocks, _ = _packed(queries, BLOCK_ROWS, "block")
+    blocks, _ = _packed(queries.groupBy("id").agg(F.min("values").alias("values")), BLOCK_ROWS, "block")
     everywhere = blocks.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))).alias("shard"),
         F.col("ids").alias("query_ids"), F.col("values").alias("queries"),
