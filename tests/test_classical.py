@@ -239,3 +239,59 @@ def test_batch_norm_running_statistics_follow_batch_order(spark):
         mean = 0.9 * mean + 0.1 * data[b].mean(0)
         var = 0.9 * var + 0.1 * data[b].var(0)
     assert np.allclose([got[i][0] for i in range(4)], mean) and np.allclose([got[i][1] for i in range(4)], var)
+
+
+def test_gradient_ascent_is_the_same_in_one_task_and_in_several(spark):
+    rng = np.random.default_rng(3)
+    rows = [("a" if i % 3 else "b", [1.0, float(u), float(v)], 1.0 if u + rng.normal() > 0 else -1.0) for i, (u, v) in enumerate(rng.normal(size=(300, 2)))]
+    points = spark.createDataFrame(rows, "source string, x array<double>, y double")
+    one, several = (
+        {(r.source, r.rate): r for r in linear.logistic_traces(points, [0.01, 1e200], 3000, tol=1e-12, task_rows=n).collect()} for n in (1000, 100)
+    )
+    assert len(one) == 4
+    for (source, rate), r in one.items():
+        x, y = np.array([x for s, x, _ in rows if s == source]), np.array([y for s, _, y in rows if s == source])
+        theta, steps = np.zeros(3), 0
+        while rate < 1 and steps < 3000:  # the same ascent, step by step
+            move = rate * x.T @ (y / (1 + np.exp(y * (x @ theta))))
+            theta, steps = theta + move, steps + 1
+            if np.linalg.norm(move) < 1e-12:
+                break
+        other = several[source, rate]
+        assert (r.status, other.status) == (("converged",) * 2 if rate < 1 else ("diverged",) * 2)
+        if rate < 1:
+            assert abs(r.loss - np.logaddexp(0, -y * (x @ theta)).mean()) < 1e-12 and abs(r.loss - other.loss) < 1e-12
+            assert abs(r.iterations - steps) <= 2 and abs(other.iterations - steps) <= 2
+    assert linear.logistic_traces(points.limit(0), [0.1]).count() == 0
+
+
+def test_an_absent_class_has_no_recall(spark):
+    rows = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0)], "prediction double, label double")
+    assert tuple(plans._recalls(rows, "x").first()) == ("x", 0.5, None, 0.5, None)
+
+
+def test_neighbour_accuracy_and_errors(spark, sf01):
+    rows = {r.k: r for r in plans.knn_accuracy_by_k_job(spark, sf01).collect()}
+    (best,) = [r for r in rows.values() if r.chosen]
+    assert list(sorted(rows)) == sorted(plans.KNN_KS) and best.cv_accuracy >= max(r.cv_accuracy for r in rows.values()) - 1e-9
+    tested = plans.knn_predictions(spark, sf01, best.k, ("test",)).where("label is not null").collect()
+    assert (best.n_test, best.n_correct) == (len(tested), sum(r.predicted == r.label for r in tested))
+    assert all(r.n_test is None for r in rows.values() if not r.chosen)
+    wrong = [r for r in plans.knn_predictions(spark, sf01, 1, ("val", "test")).collect() if None not in (r.label, r.predicted) and r.predicted != r.label]
+    drawn = plans.misclassified_examples_job(spark, sf01, n=3).collect()
+    for r in drawn:
+        same = [w for w in wrong if w.predicted == r.predicted]
+        assert r.n_errors == len(same) and (r.image_id, r.label) in {(w.image_id, w.label) for w in same} and r["rank"] <= min(3, len(same))
+    assert len(drawn) == sum(min(3, sum(w.predicted == p for w in wrong)) for p in {w.predicted for w in wrong})
+
+
+def test_multiclass_log_loss_matches_numpy(spark, sf01):
+    want = {}
+    for r in spark.read.parquet(f"{sf01}/images.parquet").collect():
+        if r.label is not None and 0 <= r.label <= 9 and r.pixels:
+            scores = np.array([100.0 * r.pixels[k * (len(r.pixels) // 10)] for k in range(10)])
+            loss = scores.max() + np.log(np.exp(scores - scores.max()).sum()) - scores[r.label]
+            want.setdefault((r["collection"], r["split"]), []).append(loss)
+    got = {(r["collection"], r["split"]): r for r in plans.multiclass_log_loss_job(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k].n == len(v) and abs(got[k].loss - np.mean(v)) <= 1e-9 * max(1, np.mean(v)) for k, v in want.items())

@@ -117,3 +117,14 @@ def test_quantized_pixels_use_at_most_k_colours(spark, sf01):
     out = plans.quantize_images_job(spark, sf01, k=4, max_iter=5).collect()
     colours = {tuple(np.array(r["values"]).reshape(-1, 3)[j]) for r in out for j in range(len(r["values"]) // 3)}
     assert 1 <= len(colours) <= 4
+
+
+def test_photos_of_other_sizes_are_resized(spark):
+    rng = np.random.default_rng(5)
+    square, wide = rng.integers(0, 256, (32, 32, 3), np.uint8), rng.integers(0, 256, (24, 40, 3), np.uint8)
+    rows = [(1, "photos", 32, 32, 3, square.tobytes()), (2, "photos", 24, 40, 3, wide.tobytes()), (3, "digits", 32, 32, 1, bytes(1024))]
+    table = spark.createDataFrame(rows, "image_id long, collection string, height int, width int, channels int, pixels binary")
+    got = {r.image_id: r for r in I.same_size_photos(table).collect()}
+    assert got.keys() == {1, 2} and bytes(got[1].pixels) == square.tobytes() and (got[2].height, got[2].width) == (32, 32)
+    resized = np.frombuffer(bytes(got[2].pixels), np.uint8).reshape(32, 32, 3)
+    assert np.array_equal(resized.transpose(2, 0, 1), I.resize_crop_chw(wide))

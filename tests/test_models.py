@@ -135,3 +135,15 @@ def test_recommended_books_carry_titles_and_authors(spark):
     )
     got = {r.book_id: (r.title, r.author_ids) for r in personalize.describe_books(recs, books).collect()}
     assert got == {"a": ("First", ["9", "2"]), "b": ("Second", []), "gone": (None, [])}
+
+
+def test_an_author_without_a_vector_is_skipped():
+    zeros, known = np.zeros(RM.DIM, np.float32), np.full(RM.DIM, 0.5, np.float32)
+    rows = pd.DataFrame({
+        "uid": [1, 1, 1], "bid": [1, 2, 3], "uvec": [zeros] * 3, "bvec": [zeros] * 3, "y": [3.0] * 3, "feats": [np.zeros(RM.N_FEATURES)] * 3,
+        "acodes": [[7, 8], [8], []], "avecs": [[known, None], [None], []],
+    })
+    batch = RM.make_batch(rows, "hybrid")
+    _, _, _, pooled = RM.model_input(batch, np.arange(3), "hybrid")
+    assert np.array_equal(pooled, np.stack([known, zeros, zeros]))
+    assert np.isfinite(RM.predict_rows(batch, RM.Tower.init(RM.input_width("hybrid")), "hybrid")).all()

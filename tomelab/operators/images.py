@@ -220,3 +220,21 @@ def denormalize_values(values: Column, mean=NORM_MEAN, std=NORM_STD) -> Column:
         values,
         lambda v, i: F.floor(F.greatest(F.lit(0.0), F.least(F.lit(255.0), F.round((v * s[i % 3] + m[i % 3]) * F.lit(255.0), 9)))).cast("double"),
     )
+
+
+def same_size_photos(images: DataFrame, size: int = 32) -> DataFrame:
+    """The colour photos of ``images``, those of other sizes resized and cropped to ``size`` x ``size``; the columns stay."""
+    photos = images.where((F.col("collection") == "photos") & (F.col("channels") == 3))
+    fits = (F.col("height") == size) & (F.col("width") == size)
+
+    @pandas_udf("binary")
+    def resized(pix: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+        return pd.Series([
+            resize_crop_chw(decode(b, int(hh), int(ww), int(cc)), size).transpose(1, 2, 0).astype(np.uint8).tobytes()
+            for b, hh, ww, cc in zip(pix, h, w, c)
+        ], dtype=object)
+
+    others = photos.where(~fits & (F.col("height") > 0) & (F.col("width") > 0))
+    return photos.where(fits).unionByName(others.withColumns({
+        "pixels": resized(*image_cols()), "height": F.lit(size), "width": F.lit(size)
+    }))

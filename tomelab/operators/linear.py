@@ -9,17 +9,25 @@ objective is exactly the one wanted.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomelab.functions.common import collect_bounded
+
 LAMBDAS = (0.0, 0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 GRAM_RCOND = 1e-10
+# Rows that a task of a distributed gradient ascent keeps in memory.
+TRACE_TASK_ROWS = 1_000_000
+_TRACE = "source string, rate double, iterations long, loss double, status string"
 
 
 def gram(df: DataFrame, features: str, target: str, group: str | None = None) -> dict:
@@ -115,26 +123,67 @@ def logistic_newton(df: DataFrame, features: list[str], label: str, eps: float =
     return theta, it, status
 
 
-def logistic_trace_numpy(x: np.ndarray, y: np.ndarray, rate: float, max_iter: int = 100_000, tol: float = 1e-15):
-    """Gradient ascent on the summed log-likelihood with labels in {-1, 1}: (iterations, loss, status)."""
-    theta = np.zeros(x.shape[1])
-    status = "not_converged"
-    it = 0
-    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        while it < max_iter:
-            margins = y * (x @ theta)
-            grad = x.T @ (y / (1.0 + np.exp(margins)))
-            step = rate * grad
-            it += 1
-            if not np.all(np.isfinite(step)):
-                status = "diverged"
-                break
-            theta = theta + step
-            if not np.all(np.isfinite(theta)):
-                status = "diverged"
-                break
-            if np.linalg.norm(step) < tol:
-                status = "converged"
-                break
-        loss = float(np.mean(np.logaddexp(0.0, -y * (x @ theta)))) if np.all(np.isfinite(theta)) else float("nan")
-    return it, loss, status
+def logistic_traces(points: DataFrame, rates: list[float], max_iter: int = 100_000, tol: float = 1e-15, task_rows: int = TRACE_TASK_ROWS) -> DataFrame:
+    """``(source, rate, iterations, loss, status)``: gradient ascent from zero on each source of ``points(source, x, y)``, at each rate.
+
+    ``x`` is an array of features and ``y`` is 1 or -1.  Every step adds rate times the summed
+    gradient of the log-likelihood.  A fit ends as ``converged`` when a step is shorter than
+    ``tol``, as ``diverged`` on values that aren't finite, else as ``not_converged`` after
+    ``max_iter`` steps.  All fits run side by side in one job: each task keeps its share of the
+    rows, at most about ``task_rows``, and the tasks of the barrier stage exchange gradient sums
+    between steps, so a step costs no Spark job.
+    """
+    sources = [r[0] for r in collect_bounded(points.select("source").distinct(), 1000, "the list of sources")]
+    fits = sorted((source, float(rate)) for source in sources for rate in rates)
+    if not fits:
+        return points.sparkSession.createDataFrame([], _TRACE)
+    width = points.select(F.size("x")).first()[0]
+    parts = max(1, math.ceil(points.count() / task_rows))
+
+    def ascend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = BarrierTaskContext.get()
+        batches = [batch for batch in batches if len(batch)]
+        rows = pd.concat(batches) if batches else pd.DataFrame({"source": [], "x": [], "y": []})
+        own = {source: (np.stack(part["x"]), part["y"].to_numpy(float)) for source, part in rows.groupby("source")}
+
+        def summed(values: dict) -> dict:
+            """Add up every fit's values over all tasks, in the same order everywhere."""
+            if parts == 1:
+                return values
+            told = [json.loads(message) for message in task.allGather(json.dumps([[at, np.asarray(v).tolist()] for at, v in values.items()]))]
+            sums: dict = {}
+            for at, value in (pair for message in told for pair in message):
+                sums[at] = sums.get(at, 0.0) + np.asarray(value)
+            return sums
+
+        sizes = summed({at: float(len(own[source][1])) for at, (source, _) in enumerate(fits) if source in own})
+        thetas, ended = [np.zeros(width) for _ in fits], {}
+        with np.errstate(all="ignore"):
+            for step in range(1, max_iter + 1):
+                gradients = {}
+                for at, (source, _) in enumerate(fits):
+                    if at not in ended and source in own:
+                        x, y = own[source]
+                        gradients[at] = x.T @ (y / (1.0 + np.exp(y * (x @ thetas[at]))))
+                for at, gradient in summed(gradients).items():
+                    move = fits[at][1] * gradient
+                    if np.isfinite(move).all():
+                        thetas[at] = thetas[at] + move
+                    if not np.isfinite(move).all() or not np.isfinite(thetas[at]).all():
+                        ended[at] = step, "diverged"
+                    elif np.linalg.norm(move) < tol:
+                        ended[at] = step, "converged"
+                if len(ended) == len(fits):
+                    break
+            losses = summed({
+                at: float(np.logaddexp(0.0, -own[source][1] * (own[source][0] @ thetas[at])).sum())
+                for at, (source, _) in enumerate(fits) if source in own
+            })
+        if task.partitionId() == 0:
+            steps, states = zip(*[ended.get(at, (max_iter, "not_converged")) for at in range(len(fits))])
+            yield pd.DataFrame(fits, columns=["source", "rate"]).assign(
+                iterations=steps, loss=[losses[at] / sizes[at] for at in range(len(fits))], status=states
+            )
+
+    return points.select("source", "x", "y").repartition(parts).mapInPandas(ascend, _TRACE, barrier=True)
+

@@ -143,7 +143,7 @@ def make_batch(pdf: pd.DataFrame, kind: str) -> Batch:
         codes, vecs = [], {}
         for cl, vl in zip(pdf["acodes"], pdf["avecs"]):
             for c, v in zip(cl if cl is not None else [], vl if vl is not None else []):
-                if c != 0 and c not in vecs:
+                if c != 0 and v is not None and c not in vecs:  # an author that training never saw has no vector
                     vecs[c] = np.asarray(v, dtype=np.float64)
         a_ids = np.array(sorted(vecs), dtype=np.int64)
         pos = {c: i for i, c in enumerate(a_ids)}

@@ -8,7 +8,7 @@ its ``n`` parameter, which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -169,3 +169,28 @@ def recommendation_overlap(recs: DataFrame, model_a: str, model_b: str) -> tuple
         F.count(F.lit(1)).alias("n_users"),
     )
     return per_user, summary
+
+
+def _in_order(section: str, value: Column) -> Column:
+    """The values of a reader's section, by position."""
+    rows = F.sort_array(F.collect_list(F.when(F.col("section") == section, F.struct("position", value.alias("value")))))
+    return F.transform(rows, lambda row: row["value"])
+
+
+def reader_lists(report: DataFrame) -> DataFrame:
+    """One row per reader of ``report(user_id, section, position, book_id, shared)``: both models' lists and the books they share."""
+    return report.groupBy("user_id").agg(
+        *[_in_order(s, F.col("book_id")).alias(s) for s in ("collaborative", "hybrid")],
+        F.sort_array(F.collect_set(F.when(F.col("shared"), F.col("book_id")))).alias("shared"),
+    )
+
+
+def reader_prompts(report: DataFrame) -> DataFrame:
+    """``(user_id, prompt)``: a reader's liked and disliked books with own ratings, and both lists, for a judge to compare."""
+    authors = F.array_join(F.transform("authors", lambda a: a["author_id"]), ", ")
+    book = F.concat("title", F.when(authors != "", F.concat(F.lit(" (authors "), authors, F.lit(")"))).otherwise(""))
+    rated = F.concat(book, F.lit(": "), F.col("rating").cast("int").cast("string"), F.lit(" of 5"))
+    parts = [("Liked", "liked", rated), ("Disliked", "disliked", rated), ("List A", "collaborative", book), ("List B", "hybrid", book)]
+    texts = [F.concat(F.lit(f"{name}:\n- "), F.array_join(_in_order(section, value), "\n- ")) for name, section, value in parts]
+    ask = F.lit("Rate from 1 to 10 how well each list suits this reader.")
+    return report.groupBy("user_id").agg(F.concat_ws("\n\n", *texts, ask).alias("prompt"))

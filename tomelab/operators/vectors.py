@@ -81,11 +81,11 @@ def binary_log_loss(df: DataFrame, prob: Column, label: Column, by: list[str]) -
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), (-F.avg(term)).alias("loss"))
 
 
-def cross_entropy(df: DataFrame, scores: str, label: str) -> DataFrame:
-    """Mean multiclass cross-entropy of score vectors (log-sum-exp, max-shifted)."""
+def cross_entropy(df: DataFrame, scores: str, label: str, by: list[str] | None = None) -> DataFrame:
+    """Mean multiclass cross-entropy of score vectors (log-sum-exp, max-shifted), in all or per group."""
     m = F.array_max(scores)
     lse = m + F.log(F.aggregate(F.transform(scores, lambda s: F.exp(s - m)), F.lit(0.0), lambda a, x: a + x))
-    return df.agg(F.count(F.lit(1)).alias("n"), F.avg(lse - F.col(scores)[F.col(label)]).alias("loss"))
+    return df.groupBy(*by or []).agg(F.count(F.lit(1)).alias("n"), F.avg(lse - F.col(scores)[F.col(label)]).alias("loss"))
 
 
 def first_argmax(arr: Column) -> Column:

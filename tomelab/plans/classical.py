@@ -39,7 +39,7 @@ def _images(spark, d):
 
 
 def _photos(spark, d, split: str | None = None, labelled: bool = False, square: bool = True) -> DataFrame:
-    """Colour photos as (image_id, shape, label, split, pixels 0-255 as doubles)."""
+    """Colour photos as (image_id, shape, label, split, pixels 0-255 as doubles), only 32x32 ones if ``square``."""
     img = _images(spark, d).where(F.col("collection") == "photos")
     if split:
         img = img.where(F.col("split") == split)
@@ -213,33 +213,24 @@ def logistic_newton_job(spark: SparkSession, tables_dir: str, source: str = "ds1
 def logistic_step_trace_job(spark: SparkSession, tables_dir: str, rates=(0.1, 10.0), max_iter: int = 100_000) -> DataFrame:
     """Gradient-ascent fits per (dataset, rate).
 
-    Each fit is up to ``max_iter`` sequential full passes over one small training set,
-    so a fit runs as one task (grouped by dataset and rate) over that dataset's rows.
+    All fits run in one barrier stage, whose tasks share the rows and exchange gradients.
     """
     pts = _points(spark, tables_dir).where(
         F.col("source").isin("stability_a", "stability_b") & (F.col("split") == "train")
         & F.col("x_1").isNotNull() & F.col("x_2").isNotNull()
-    ).select("source", "x_1", "x_2", F.when(F.col("y") == 0, F.lit(-1.0)).otherwise(F.col("y")).alias("y"))
-    per_rate = pts.withColumn("rate", F.explode(F.array(*[F.lit(float(r)) for r in rates])))
-
-    def fit(g: pd.DataFrame) -> pd.DataFrame:
-        x = np.column_stack([np.ones(len(g)), g["x_1"].to_numpy(), g["x_2"].to_numpy()])
-        it, loss, status = linear.logistic_trace_numpy(x, g["y"].to_numpy(), float(g["rate"].iloc[0]), max_iter)
-        return pd.DataFrame({"source": [g["source"].iloc[0]], "rate": [g["rate"].iloc[0]], "iterations": [it], "loss": [loss], "status": [status]})
-
-    return per_rate.groupBy("source", "rate").applyInPandas(
-        fit, "source string, rate double, iterations long, loss double, status string"
-    )
+    ).select("source", F.array(F.lit(1.0), "x_1", "x_2").alias("x"), F.when(F.col("y") == 0, F.lit(-1.0)).otherwise(F.col("y")).alias("y"))
+    return linear.logistic_traces(pts, list(rates), max_iter)
 
 
 def _recalls(pred: DataFrame, variant: str) -> DataFrame:
+    """Accuracy and recalls; a class without rows has a null recall, and so has their mean."""
     ok = (F.col("prediction") == F.col("label")).cast("double")
     return pred.agg(
         F.avg(ok).alias("accuracy"),
         F.avg(F.when(F.col("label") == 0, ok)).alias("recall_0"),
         F.avg(F.when(F.col("label") == 1, ok)).alias("recall_1"),
     ).select(F.lit(variant).alias("variant"), "accuracy", "recall_0", "recall_1",
-             ((F.coalesce(F.col("recall_0"), F.lit(0.0)) + F.coalesce(F.col("recall_1"), F.lit(0.0))) / 2).alias("balanced_accuracy"))
+             ((F.col("recall_0") + F.col("recall_1")) / 2).alias("balanced_accuracy"))
 
 
 def imbalanced_logistic_job(spark: SparkSession, tables_dir: str, kappa: float = 0.1) -> DataFrame:
@@ -270,8 +261,8 @@ def softmax_classifier_job(spark: SparkSession, tables_dir: str, reg: float = 1e
     MLlib's multinomial logistic regression minimises mean cross-entropy +
     regParam/2 ||W||^2, so regParam = 2 * reg gives the same objective.
     """
-    photos = _photos(spark, tables_dir, labelled=True).where(F.col("split").isin("train", "val", "test"))
-    scaled = photos.withColumn("pixels", F.transform("pixels", lambda v: v / F.lit(255.0)))
+    photos = same_size_photos(_images(spark, tables_dir)).where(F.col("label").isNotNull() & F.col("split").isin("train", "val", "test"))
+    scaled = photos.withColumn("pixels", F.transform(readers.pixel_values(), lambda v: v / F.lit(255.0)))
     centred = vectors.standardize_features(scaled, "pixels", scaled.where(F.col("split") == "train"), "center")
     data = centred.withColumn("features", array_to_vector(F.concat("pixels", F.array(F.lit(1.0)))))
     lr = LogisticRegression(family="multinomial", regParam=2 * reg, elasticNetParam=0.0, standardization=False,
@@ -286,6 +277,9 @@ def softmax_classifier_job(spark: SparkSession, tables_dir: str, reg: float = 1e
 
 # ---------------------------------------------------------------- neighbours
 
+KNN_ACCURACY = "k int, cv_accuracy double, chosen boolean, n_test long, n_correct long, test_accuracy double"
+
+
 def _knn_sides(spark, d, labelled_corpus=False):
     q = _photos(spark, d, "val").select(F.col("image_id").alias("qid"), F.col("pixels").alias("qvec"), "shape", F.col("label").alias("qlabel"))
     c = _photos(spark, d, "train", labelled=labelled_corpus).select(
@@ -306,9 +300,9 @@ def knn_join_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     return top.select(F.col("qid").alias("query_id"), F.col("rank").cast("int"), F.col("cid").alias("corpus_id"), "distance")
 
 
-def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
-    """Every val photo (any shape) with the majority label of its k nearest same-shape train photos."""
-    q = _photos(spark, tables_dir, "val", square=False).select(
+def knn_predictions(spark: SparkSession, tables_dir: str, k: int = 1, splits: tuple[str, ...] = ("val",)) -> DataFrame:
+    """Every photo of the splits (any shape) with the majority label of its k nearest same-shape train photos."""
+    q = _photos(spark, tables_dir, square=False).where(F.col("split").isin(*splits)).select(
         F.col("image_id").alias("qid"), F.col("pixels").alias("qvec"), "shape", "label"
     )
     c = _photos(spark, tables_dir, "train", labelled=True, square=False).select(
@@ -351,6 +345,39 @@ def cross_validate_knn_job(spark: SparkSession, tables_dir: str, ks=KNN_KS, fold
     )
 
 
+def knn_accuracy_by_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy per k, and the test accuracy at the best k; equal accuracies go to the smallest k."""
+    folds = cross_validate_knn_job(spark, tables_dir).where(F.col("fold") == -1).select("k", F.col("accuracy").alias("cv_accuracy"))
+    rows = sorted(map(tuple, folds.collect()))  # one row per k
+    if not rows:
+        return spark.createDataFrame([], KNN_ACCURACY)
+    best = min(k for k, accuracy in rows if accuracy >= max(a for _, a in rows) - 1e-9)
+    tested = knn_predictions(spark, tables_dir, best, ("test",)).where(F.col("label").isNotNull())
+    n, right = tested.agg(F.count("*"), F.count_if(F.col("predicted") == F.col("label"))).first()
+    found = (n, right, right / n if n else None)
+    return spark.createDataFrame([(k, accuracy, k == best, *(found if k == best else (None,) * 3)) for k, accuracy in rows], KNN_ACCURACY)
+
+
+def misclassified_examples_job(spark: SparkSession, tables_dir: str, n: int = 8, seed: int = 0) -> DataFrame:
+    """Per predicted class, ``n`` wrongly classified val and test photos in seeded order, and how many there are."""
+    wrong = knn_predictions(spark, tables_dir, 1, ("val", "test")).where(F.col("predicted") != F.col("label"))
+    drawn = sampling.sample_per_class(wrong, "image_id", "predicted", n, seed).withColumnRenamed("label", "predicted")
+    counts = wrong.groupBy("predicted").agg(F.count("*").alias("n_errors"))
+    return drawn.join(wrong.select("image_id", "label"), "image_id").join(counts, "predicted").select(
+        "predicted", "rank", "image_id", "label", "n_errors"
+    )
+
+
+def multiclass_log_loss_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cross-entropy per collection and split, with ten bytes spread over an image's pixels as its class scores."""
+    step = F.floor(F.octet_length("pixels") / 10)
+    byte = [F.conv(F.hex(F.substring("pixels", step.cast("int") * k + 1, F.lit(1))), 16, 10).cast("double") for k in range(10)]
+    scored = _images(spark, tables_dir).where(F.col("label").between(0, 9) & (F.octet_length("pixels") > 0)).select(
+        "collection", "split", "label", F.array(*[100 * b for b in byte]).alias("scores")
+    )
+    return vectors.cross_entropy(scored, "scores", "label", ["collection", "split"])
+
+
 def kmeans_clusters_job(spark: SparkSession, tables_dir: str, source: str = "ds1", k: int = 16, max_iter: int = 30) -> DataFrame:
     pts = _points(spark, tables_dir).where(
         (F.col("source") == source) & F.col("x_1").isNotNull() & F.col("x_2").isNotNull()

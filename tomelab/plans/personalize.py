@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelab.functions.common import bounded_broadcast
-from tomelab.operators import catalog, features, judging, rating_model as RM, recommend
+from tomelab.operators import catalog, features, judging, rating_model as RM, recommend, similar
 from tomelab.plans import models, recommend as prep
 from tomelab.session import stage_path
 from tomelab.sources.sinks import materialize, write_table
@@ -103,6 +103,55 @@ def describe_books(recs: DataFrame, books: DataFrame) -> DataFrame:
     return described.withColumn("author_ids", F.coalesce("author_ids", F.array().cast("array<string>")))
 
 
+def best_known_titles(books: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(book_id, title, authors)`` from one catalogue row per wanted book; ``Unknown`` and no authors without a title or row."""
+    records = catalog.dedupe_books(books.select("book_id", "title", "description", "authors").join(wanted.select("book_id").distinct(), "book_id", "left_semi"))
+    no_authors = F.array().cast("array<struct<author_id:string,role:string>>")
+    return wanted.select("book_id").distinct().join(records, "book_id", "left").select(
+        "book_id", F.coalesce(F.nullif("title", F.lit("")), F.lit("Unknown")).alias("title"), F.coalesce("authors", no_authors).alias("authors")
+    )
+
+
+def nearest_books_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per rated training book the ``k`` books closest to it in the collaborative model's vectors, with titles."""
+    folder = stage_path(spark, "nearest_books", tables_dir, k)
+    rated = prep.prepared_splits(spark, tables_dir).where(
+        (F.col("split") == "train") & F.col("rating").isNotNull() & F.col("book_id_csv").isNotNull()
+    ).select("book_id", F.col("book_id_csv").alias("id")).distinct()
+    learned = spark.read.parquet(models.collaborative_model(spark, tables_dir) + "/book_vectors")
+    vectors = materialize(rated.join(learned, "id").select(F.col("book_id").alias("id"), "vec"), folder + "/vectors")
+    found = materialize(similar.nearest_by_cosine(vectors, k, folder), folder + "/neighbours")
+    titles = best_known_titles(load(spark, tables_dir, "books"), found.select(F.col("neighbour_id").alias("book_id")))
+    return found.join(titles.select(F.col("book_id").alias("neighbour_id"), "title"), "neighbour_id").select(
+        F.col("id").alias("book_id"), "rank", "neighbour_id", "similarity", "title"
+    )
+
+
+def reader_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort reader, liked and disliked books and both models' lists, with titles and authors.
+
+    Also writes one JSON line per reader with both lists and the books they share, and a
+    table of judge prompts that show titles, authors and the reader's own ratings.
+    """
+    cohort = cohort_codes(spark, tables_dir).select("user_id")
+    taste = recommend.taste_history(
+        prep.temporal_split_table(spark, tables_dir).where(F.col("split") == "train").join(F.broadcast(cohort), "user_id", "left_semi")
+    ).select("user_id", F.col("kind").alias("section"), "position", "book_id", F.col("rating").cast("double").alias("rating"))
+    section = F.when(F.col("model") == "cf", "collaborative").otherwise("hybrid")
+    lists = recommendations_table(spark, tables_dir).select(
+        "user_id", section.alias("section"), F.col("rank").alias("position"), "book_id", F.col("score").cast("double").alias("rating")
+    )
+    both = lists.groupBy("user_id", "book_id").agg((F.count_distinct("section") == 2).alias("shared"))
+    rows = taste.withColumn("shared", F.lit(None).cast("boolean")).unionByName(lists.join(both, ["user_id", "book_id"]))
+    base = stage_path(spark, "reader_report", tables_dir)
+    report = materialize(rows.join(best_known_titles(load(spark, tables_dir, "books"), rows), "book_id").select(
+        "user_id", "section", "position", "book_id", "rating", "title", "authors", "shared"
+    ), base + "/rows")
+    write_table(recommend.reader_lists(report), base + "/readers", "json")
+    write_table(recommend.reader_prompts(report), base + "/prompts")
+    return report
+
+
 def pool_author_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per book, the mean of its authors' hybrid-model vectors (code 0 skipped), zeros when none."""
     folder = models.hybrid_model(spark, tables_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomelab.operators import catalog, features, prep, recommend, sentiment
+from tomelab.operators import catalog, coverage, features, prep, recommend, sentiment
 from tomelab.plans.books import book_stats_table
 from tomelab.session import stage_path
 from tomelab.sources import ingest
@@ -67,6 +67,11 @@ def data_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prep.data_profile(_reviews(spark, tables_dir))
 
 
+def join_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reviews and books find no partner in the tables that the recommendation jobs join."""
+    return coverage.join_coverage(*[load(spark, tables_dir, name) for name in ("reviews", "books", "genres", "user_map", "book_map")])
+
+
 # ---------------------------------------------------------------- splits and cohort
 
 def temporal_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
