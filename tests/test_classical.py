@@ -245,9 +245,11 @@ def test_gradient_ascent_is_the_same_in_one_task_and_in_several(spark):
     rng = np.random.default_rng(3)
     rows = [("a" if i % 3 else "b", [1.0, float(u), float(v)], 1.0 if u + rng.normal() > 0 else -1.0) for i, (u, v) in enumerate(rng.normal(size=(300, 2)))]
     points = spark.createDataFrame(rows, "source string, x array<double>, y double")
-    one, several = (
-        {(r.source, r.rate): r for r in linear.logistic_traces(points, [0.01, 1e200], 3000, tol=1e-12, task_rows=n).collect()} for n in (1000, 100)
-    )
+
+    def fitted(steps, task_rows):
+        return {(r.source, r.rate): r for r in linear.logistic_traces(points, [0.01, 1e308], steps, tol=1e-9, task_rows=task_rows).collect()}
+
+    one = fitted(3000, 1000)
     assert len(one) == 4
     for (source, rate), r in one.items():
         x, y = np.array([x for s, x, _ in rows if s == source]), np.array([y for s, _, y in rows if s == source])
@@ -255,13 +257,14 @@ def test_gradient_ascent_is_the_same_in_one_task_and_in_several(spark):
         while rate < 1 and steps < 3000:  # the same ascent, step by step
             move = rate * x.T @ (y / (1 + np.exp(y * (x @ theta))))
             theta, steps = theta + move, steps + 1
-            if np.linalg.norm(move) < 1e-12:
+            if np.linalg.norm(move) < 1e-9:
                 break
-        other = several[source, rate]
-        assert (r.status, other.status) == (("converged",) * 2 if rate < 1 else ("diverged",) * 2)
-        if rate < 1:
-            assert abs(r.loss - np.logaddexp(0, -y * (x @ theta)).mean()) < 1e-12 and abs(r.loss - other.loss) < 1e-12
-            assert abs(r.iterations - steps) <= 2 and abs(other.iterations - steps) <= 2
+        assert r.status == ("converged" if rate < 1 else "diverged")
+        assert rate > 1 or (abs(r.loss - np.logaddexp(0, -y * (x @ theta)).mean()) < 1e-9 and abs(r.iterations - steps) <= 2)
+    several, few = fitted(3, 100), fitted(3, 1000)
+    for fit, r in few.items():
+        assert (several[fit].status, several[fit].iterations) == (r.status, r.iterations)
+        assert several[fit].loss == pytest.approx(r.loss, rel=1e-12, nan_ok=True)
     assert linear.logistic_traces(points.limit(0), [0.1]).count() == 0
 
 

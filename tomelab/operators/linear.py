@@ -131,7 +131,8 @@ def logistic_traces(points: DataFrame, rates: list[float], max_iter: int = 100_0
     ``tol``, as ``diverged`` on values that aren't finite, else as ``not_converged`` after
     ``max_iter`` steps.  All fits run side by side in one job: each task keeps its share of the
     rows, at most about ``task_rows``, and the tasks of the barrier stage exchange gradient sums
-    between steps, so a step costs no Spark job.
+    between steps, so a step costs no Spark job.  An exchange takes about a second, as Spark
+    looks for the others' answers once a second; a single task needs none.
     """
     sources = [r[0] for r in collect_bounded(points.select("source").distinct(), 1000, "the list of sources")]
     fits = sorted((source, float(rate)) for source in sources for rate in rates)
