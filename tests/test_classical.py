@@ -1,5 +1,7 @@
 """Classical ML jobs against NumPy brute force and DuckDB statements."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,28 @@ def test_least_squares_and_ridge_match_numpy(spark, sf01):
         assert abs(path[lam].theta_norm - np.linalg.norm(th)) < 1e-6 * max(1, np.linalg.norm(th))
 
 
+def test_nearly_collinear_columns_fit_like_numpy(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 4))
+    x[:, 3] = x[:, 0] + 1e-7 * rng.normal(size=500)
+    y = x @ np.array([1.0, -2.0, 0.5, 3.0]) + 1e-9 * rng.normal(size=500)
+    rows = spark.createDataFrame([(a.tolist(), float(b), i % 2) for i, (a, b) in enumerate(zip(x, y))], "x array<double>, y double, half int").repartition(7)
+    factor = linear.triangular_factors(rows, "x", "y")
+    expected = np.linalg.lstsq(x, y, rcond=None)[0]
+    assert factor["n"] == 500 and np.allclose(linear.ridge_solve(factor, 0.0), expected, atol=1e-4)
+    assert np.isclose(linear.half_mse(factor, np.ones(4)), ((x.sum(axis=1) - y) ** 2).mean() / 2)
+    halves = linear.triangular_factors(rows, "x", "y", group="half")
+    assert np.allclose(linear.ridge_solve(linear.joined_factors(halves[0], halves[1]), 0.0), expected, atol=1e-4)
+    assert linear.triangular_factors(rows.limit(0), "x", "y") is None
+
+
+def test_softmax_grid_marks_one_best_setting(spark):
+    grid = plans.softmax_grid_search_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).toPandas()
+    assert list(zip(grid.learning_rate, grid.reg)) == [(1e-7, 25000.0), (1e-7, 10000.0), (1e-6, 25000.0), (1e-6, 10000.0)]
+    assert grid.best.sum() == 1 and grid.best.argmax() == grid.val_accuracy.argmax()
+    assert grid.val_accuracy.max() >= 0.365 and (grid.test_accuracy.notna() == grid.best).all()
+
+
 def test_knn_join_and_classify_match_brute_force(spark, sf01):
     qi, ql, qx = _photo_arrays(sf01, "val")
     ci, cl, cx = _photo_arrays(sf01, "train")

@@ -1,10 +1,9 @@
-"""Linear models fitted from distributed sufficient statistics.
+"""Linear models fitted over distributed rows.
 
-Least squares and ridge need only X'X, X'y and y'y: each task folds its rows into a
-partial Gram matrix with NumPy (on Arrow batches), the partials are summed by a
-Spark aggregate, and the d x d solve runs on the driver (model-sized).  Logistic
-models take one aggregate per Newton or gradient step; MLlib is used where its
-objective is exactly the one wanted.
+Least squares and ridge need only a triangular factor of the rows, from a tree of QR
+factorisations; the d x d solve runs on the driver (model-sized).  Logistic models take
+one aggregate per Newton or gradient step; MLlib is used where its objective is exactly
+the one wanted.
 """
 
 from __future__ import annotations
@@ -16,68 +15,76 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import BarrierTaskContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelab.functions.common import collect_bounded
 
 LAMBDAS = (0.0, 0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
-GRAM_RCOND = 1e-10
+# Tasks that merge the triangular factors of all tasks before a last one does.
+MERGE_TASKS = 16
 # Rows that a task of a distributed gradient ascent keeps in memory.
 TRACE_TASK_ROWS = 1_000_000
 _TRACE = "source string, rate double, iterations long, loss double, status string"
 
 
-def gram(df: DataFrame, features: str, target: str, group: str | None = None) -> dict:
-    """X'X, X'y, y'y and n (per ``group`` value if given) from partial sums per task."""
-    cols = [features, target] + ([group] if group else [])
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for b in batches:
-            keys = b[group].to_numpy() if group else np.zeros(len(b), dtype=np.int64)
-            for key in np.unique(keys):
-                sel = keys == key
-                x = np.stack(b[features].to_numpy()[sel]).astype(np.float64)
-                y = b[target].to_numpy()[sel].astype(np.float64)
-                d = x.shape[1]
-                flat = np.concatenate([(x.T @ x).ravel(), x.T @ y, [y @ y, len(y)]])
-                if key in acc:
-                    acc[key][1] += flat
-                else:
-                    acc[key] = [d, flat]
-        yield pd.DataFrame(
-            {"_g": [int(k) for k in acc], "_d": [v[0] for v in acc.values()], "_flat": [v[1] for v in acc.values()]}
-        )
-
-    parts = df.select(*cols).mapInPandas(partial, "_g long, _d int, _flat array<double>")
-    summed = parts.groupBy("_g", "_d").agg(Summarizer.sum(array_to_vector("_flat")).alias("_s"))
-    out = {}
-    for row in summed.select("_g", "_d", vector_to_array("_s").alias("_s")).collect():
-        d, s = row["_d"], np.asarray(row["_s"])
-        out[row["_g"]] = {
-            "xtx": s[: d * d].reshape(d, d),
-            "xty": s[d * d : d * d + d],
-            "yty": s[d * d + d],
-            "n": int(s[d * d + d + 1]),
-        }
+def _folded(rows: DataFrame) -> DataFrame:
+    """Per task and group, the few rows of a triangular factor that stand for all rows in any least-squares fit."""
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        factors: dict[int, np.ndarray] = {}
+        counts: dict[int, int] = {}
+        for batch in batches:
+            for key, part in batch.groupby("grp"):
+                block = np.stack(part["row"].to_numpy()).astype(np.float64)
+                if key in factors:
+                    block = np.concatenate([factors[key], block])
+                factors[key] = np.linalg.qr(block, mode="r") if len(block) > block.shape[1] else block
+                counts[key] = counts.get(key, 0) + int(part["n"].sum())
+        for key, factor in factors.items():
+            yield pd.DataFrame({"grp": key, "row": list(factor), "n": [counts[key]] + [0] * (len(factor) - 1)})
+
+    return rows.mapInPandas(fold, "grp long, row array<double>, n long")
+
+
+def triangular_factors(df: DataFrame, features: str, target: str, group: str | None = None) -> dict:
+    """What least-squares fits need of the rows [X y]: {group: {"r": triangular factor, "n": rows}}, or one such entry without ``group``.
+
+    QR factorisations form a tree: every task folds its rows, ``MERGE_TASKS`` tasks fold
+    those factors, and one folds the rest, never holding more than a factor and a batch.
+    Unlike X'X, the factors keep the condition number of X.
+    """
+    key = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    leaves = _folded(df.select(key.alias("grp"), F.concat(features, F.array(target)).cast("array<double>").alias("row"), F.lit(1).cast("long").alias("n")))
+    root = _folded(_folded(leaves.repartition(MERGE_TASKS)).repartition(1))
+    out: dict = {}
+    for row in root.collect():
+        entry = out.setdefault(row["grp"], {"r": [], "n": 0})
+        entry["r"].append(row["row"])
+        entry["n"] += row["n"]
+    for entry in out.values():
+        entry["r"] = np.array(entry["r"])
     return out if group else out.get(0)
 
 
-def ridge_solve(stats: dict, lam: float) -> np.ndarray:
-    """(X'X + lam I)^+ X'y; the pseudo-inverse gives the minimum-norm fit when X'X is singular."""
-    d = stats["xtx"].shape[0]
-    # Singular values of X'X below GRAM_RCOND of the largest are rounding noise of
-    # the product (its condition is that of X squared), so they are treated as zero.
-    return np.linalg.pinv(stats["xtx"] + lam * np.eye(d), rcond=GRAM_RCOND, hermitian=True) @ stats["xty"]
+def joined_factors(a: dict, b: dict) -> dict:
+    """The factor of the rows of both."""
+    return {"r": np.linalg.qr(np.concatenate([a["r"], b["r"]]), mode="r"), "n": a["n"] + b["n"]}
+
+
+def ridge_solve(rows: dict, lam: float) -> np.ndarray:
+    """The minimiser of ||X theta - y||^2 + lam ||theta||^2, that of least norm where several are equal."""
+    x, y = rows["r"][:, :-1], rows["r"][:, -1]
+    u, s, vt = np.linalg.svd(x, full_matrices=False)
+    # Smaller singular values are rounding noise of a matrix that lacks full rank.
+    real = s > np.finfo(float).eps * max(rows["n"], x.shape[1]) * s.max(initial=0.0)
+    return vt[real].T @ (s[real] / (s[real] ** 2 + lam) * (u[:, real].T @ y))
 
 
-def half_mse(stats: dict, theta: np.ndarray) -> float:
-    """sum (x.theta - y)^2 / (2m) from the Gram statistics of the scored rows."""
-    sse = theta @ stats["xtx"] @ theta - 2 * theta @ stats["xty"] + stats["yty"]
-    return float(sse / (2 * stats["n"]))
+def half_mse(rows: dict, theta: np.ndarray) -> float:
+    """sum (x.theta - y)^2 / (2m) over the scored rows."""
+    errors = rows["r"] @ np.append(theta, -1.0)
+    return float(errors @ errors / (2 * rows["n"]))
 
 
 def coefficients_frame(spark, theta: np.ndarray) -> DataFrame:

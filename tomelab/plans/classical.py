@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tomelab.functions.common import collect_bounded
 from tomelab.operators import linear, neighbors, sampling, vectors
+from tomelab.operators.images import same_size_photos
 from tomelab.session import stage_path
 from tomelab.sources import readers
 from tomelab.sources.sinks import write_table
@@ -143,17 +144,17 @@ def group_normalize_job(spark: SparkSession, tables_dir: str, groups: int = 1) -
 
 # ---------------------------------------------------------------- regression
 
-def _wide_gram(spark, d, split):
-    return linear.gram(_wide(spark, d).where(F.col("split") == split), "x", "y")
+def _wide_factor(spark, d, split):
+    return linear.triangular_factors(_wide(spark, d).where(F.col("split") == split), "x", "y")
 
 
 def least_squares_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    theta = linear.ridge_solve(_wide_gram(spark, tables_dir, "train"), 0.0)
+    theta = linear.ridge_solve(_wide_factor(spark, tables_dir, "train"), 0.0)
     return linear.coefficients_frame(spark, theta)
 
 
 def ridge_path_job(spark: SparkSession, tables_dir: str, lambdas=linear.LAMBDAS) -> DataFrame:
-    train, valid = _wide_gram(spark, tables_dir, "train"), _wide_gram(spark, tables_dir, "valid")
+    train, valid = _wide_factor(spark, tables_dir, "train"), _wide_factor(spark, tables_dir, "valid")
     rows = []
     for lam in lambdas:
         theta = linear.ridge_solve(train, lam)
@@ -162,7 +163,7 @@ def ridge_path_job(spark: SparkSession, tables_dir: str, lambdas=linear.LAMBDAS)
 
 
 def sample_size_curve_job(spark: SparkSession, tables_dir: str, sizes=tuple(range(200, 801, 50)), lambdas=linear.LAMBDAS) -> DataFrame:
-    """Nested training sets (first k rows by row_id): one Gram per size bucket, then prefix sums."""
+    """Nested training sets (first k rows by row_id): one triangular factor per size bucket, then merged from the smallest on."""
     from tomelab.operators.ordering import position_in_group
 
     wide = _wide(spark, tables_dir)
@@ -173,14 +174,14 @@ def sample_size_curve_job(spark: SparkSession, tables_dir: str, sizes=tuple(rang
     bucket = F.lit(len(capped))
     for i in reversed(range(len(capped))):
         bucket = F.when(F.col("_pos") < capped[i], F.lit(i)).otherwise(bucket)
-    grams = linear.gram(placed.withColumn("_b", bucket.cast("long")), "x", "y", group="_b")
-    valid = linear.gram(wide.where(F.col("split") == "valid"), "x", "y")
+    factors = linear.triangular_factors(placed.withColumn("_b", bucket.cast("long")), "x", "y", group="_b")
+    valid = linear.triangular_factors(wide.where(F.col("split") == "valid"), "x", "y")
     rows = []
     acc = None
     for i, size in enumerate(capped):
-        g = grams.get(i)
-        if g is not None:
-            acc = g if acc is None else {k: acc[k] + g[k] for k in acc}
+        bucket_factor = factors.get(i)
+        if bucket_factor is not None:
+            acc = bucket_factor if acc is None else linear.joined_factors(acc, bucket_factor)
         if acc is None:
             continue
         for lam in lambdas:
@@ -275,6 +276,39 @@ def softmax_classifier_job(spark: SparkSession, tables_dir: str, reg: float = 1e
     return pred.groupBy("split").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
 
 
+SOFTMAX_RATES = (1e-7, 1e-6)
+SOFTMAX_PENALTIES = (25_000.0, 10_000.0)
+SOFTMAX_GRID = "learning_rate double, reg double, train_accuracy double, val_accuracy double, best boolean, test_accuracy double"
+
+
+def softmax_grid_search_job(spark: SparkSession, tables_dir: str, rates=SOFTMAX_RATES, penalties=SOFTMAX_PENALTIES) -> DataFrame:
+    """Accuracy of the linear softmax classifier per learning rate and penalty; the best by validation is saved and tested.
+
+    The loss is convex, and with such penalties gradient steps of any of these rates end at
+    its one minimum. Each penalty is therefore fitted once, to that minimum, for all rates.
+    """
+    photos = same_size_photos(_images(spark, tables_dir)).where(F.col("label").isNotNull() & F.col("split").isin("train", "val", "test"))
+    raw = photos.select("split", "label", readers.pixel_values().alias("pixels"))
+    centred = vectors.standardize_features(raw, "pixels", raw.where(F.col("split") == "train"), "center")
+    data = centred.select("split", "label", array_to_vector(F.concat("pixels", F.array(F.lit(1.0)))).alias("features")).cache()
+    models, accuracy = {}, {}
+    for reg in penalties:
+        fitted = LogisticRegression(family="multinomial", regParam=2 * reg, elasticNetParam=0.0, standardization=False, fitIntercept=False,
+                                    maxIter=200, tol=1e-9).fit(data.where(F.col("split") == "train"))
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        models[reg], accuracy[reg] = fitted, {r["split"]: r["accuracy"] for r in fitted.transform(data).groupBy("split").agg(right.alias("accuracy")).collect()}
+    data.unpersist()
+    grid = [(rate, reg) for rate in rates for reg in penalties]
+    best = max(range(len(grid)), key=lambda i: (accuracy[grid[i][1]].get("val", -1.0), -i))
+    weights = models[grid[best][1]].coefficientMatrix.toArray()
+    write_table(spark.createDataFrame([(c, row.tolist()) for c, row in enumerate(weights)], "label int, weights array<double>"),
+                stage_path(spark, "softmax_grid_search", tables_dir, rates, penalties), overwrite=True)
+    return spark.createDataFrame([
+        (float(rate), float(reg), accuracy[reg].get("train"), accuracy[reg].get("val"), i == best, accuracy[reg].get("test") if i == best else None)
+        for i, (rate, reg) in enumerate(grid)
+    ], SOFTMAX_GRID)
+
+
 # ---------------------------------------------------------------- neighbours
 
 KNN_ACCURACY = "k int, cv_accuracy double, chosen boolean, n_test long, n_correct long, test_accuracy double"
