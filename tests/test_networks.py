@@ -1,14 +1,17 @@
 """Image classifiers: layer gradients, update rules, averaged training, resume and parameter tables."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tomelab.operators import convnet
 from tomelab.operators import images as I
 from tomelab.operators import network as N
 from tomelab.operators import training as TR
+from tomelab.plans import networks
 
 
 def _numeric_grad(f, arr, idx, eps=1e-6):
@@ -55,6 +58,50 @@ def test_convnet_gradients_match_finite_differences():
             assert abs(_numeric_grad(loss, p[name], idx) - g[idx]) < 1e-5, name
 
 
+@pytest.mark.parametrize("norm", [("batch_norm",), ("group_norm", 2)])
+def test_layered_network_gradients_match_finite_differences(norm):
+    net = convnet.ConvNet((("conv", 4, 3), norm, ("relu",), ("pool",), ("conv", 2, 3), ("relu",), ("affine", 5), ("relu",), ("affine", 3)), (2, 6, 6), precision="float64")
+    p = net.init_params(1)
+    rng = np.random.default_rng(2)
+    p["gamma1"], p["beta1"] = rng.normal(1.0, 0.2, 4), rng.normal(size=4)
+    x, y = rng.normal(size=(4, 72)), rng.integers(0, 3, 4)
+
+    def loss():
+        return N.softmax_loss(net.forward(dict(p), x, train=True)[0], y)[0]
+
+    _, grads, _ = net.loss_and_grads(dict(p), x, y, None)
+    assert set(grads) == {name for name in p if N.is_trainable(name)}
+    for name, g in grads.items():
+        for idx in list(np.ndindex(p[name].shape))[:6]:
+            assert abs(_numeric_grad(loss, p[name], idx) - g[idx]) < 1e-5, name
+
+
+def test_long_gradients_are_cut_to_the_limit():
+    layers, rng = (("affine", 3),), np.random.default_rng(3)
+    x, y = 50 * rng.normal(size=(4, 12)), np.array([0, 1, 2, 0])
+    free, cut = convnet.ConvNet(layers, (3, 2, 2), precision="float64"), convnet.ConvNet(layers, (3, 2, 2), clip=1.0, precision="float64")
+    p = free.init_params(0)
+    long, short = (np.concatenate([g.ravel() for g in net.loss_and_grads(p, x, y, None)[1].values()]) for net in (free, cut))
+    assert np.linalg.norm(long) > 1 and np.allclose(short, long / np.linalg.norm(long))
+
+
+def test_evaluation_scores_rows_alike_in_any_batch():
+    net = convnet.four_conv()
+    p = net.init_params(0)
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(convnet.EVAL_ROWS + 3, 3072)), rng.integers(0, 10, convnet.EVAL_ROWS + 3)
+    whole = np.array(net.eval_sums(p, x, y))
+    single = sum(np.array(net.eval_sums(p, x[i:i + 1], y[i:i + 1])) for i in range(len(y)))
+    assert np.allclose(whole, single, rtol=1e-4)
+
+
+@pytest.mark.parametrize("preset,bar", [("two_conv", 0.55), ("four_conv", 0.7), ("four_conv_group", 0.55)])
+def test_deeper_presets_reach_their_accuracy(spark, preset, bar):
+    history = networks.convnet_presets_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), (preset,)).toPandas()
+    assert len(history) == 10 * 2 and set(history.epoch) == set(range(1, 11)) and set(history.preset) == {preset}
+    assert history[history.split == "val"].accuracy.max() >= bar
+
+
 def test_convolution_matches_the_per_image_filter():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(2, 3, 7, 7))
