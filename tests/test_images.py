@@ -128,3 +128,11 @@ def test_photos_of_other_sizes_are_resized(spark):
     assert got.keys() == {1, 2} and bytes(got[1].pixels) == square.tobytes() and (got[2].height, got[2].width) == (32, 32)
     resized = np.frombuffer(bytes(got[2].pixels), np.uint8).reshape(32, 32, 3)
     assert np.array_equal(resized.transpose(2, 0, 1), I.resize_crop_chw(wide))
+
+
+def test_decoding_pixels_needs_no_python_task(spark):
+    every_byte = bytes(range(256))
+    stored = spark.createDataFrame([(1, every_byte), (2, b""), (3, None)], "image_id int, pixels binary")
+    decoded = stored.select("image_id", pixel_values().alias("values"))
+    assert "Python" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert {r.image_id: r["values"] for r in decoded.collect()} == {1: [float(b) for b in every_byte], 2: [], 3: None}
