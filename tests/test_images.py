@@ -3,6 +3,7 @@
 import colorsys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,11 @@ def test_decoding_pixels_needs_no_python_task(spark):
     decoded = stored.select("image_id", pixel_values().alias("values"))
     assert "Python" not in decoded._jdf.queryExecution().executedPlan().toString()
     assert {r.image_id: r["values"] for r in decoded.collect()} == {1: [float(b) for b in every_byte], 2: [], 3: None}
+
+
+def test_results_of_images_leave_in_small_parts():
+    n = 2 * I.IMAGES_AT_A_TIME + 3
+    columns = pd.Series([bytes([i % 256] * 4) for i in range(n)]), pd.Series([2] * n), pd.Series([2] * n), pd.Series([1] * n)
+    parts = list(I.image_udf(lambda im: im.ravel()).func(iter([columns])))
+    assert max(map(len, parts)) == I.IMAGES_AT_A_TIME
+    assert [values[0] for part in parts for values in part] == [i % 256 for i in range(n)]
