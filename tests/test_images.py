@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import duck
 from tomelab.operators import images as I
+from tomelab.operators import neighbors
 from tomelab.plans import vision as plans
 from tomelab.sources.readers import pixel_values
 from tomelab.sources.tables import load
@@ -145,3 +146,13 @@ def test_results_of_images_leave_in_small_parts():
     parts = list(I.image_udf(lambda im: im.ravel()).func(iter([columns])))
     assert max(map(len, parts)) == I.IMAGES_AT_A_TIME
     assert [values[0] for part in parts for values in part] == [i % 256 for i in range(n)]
+
+
+def test_clustering_colours_holds_few_distances_at_a_time(monkeypatch):
+    seen = []
+    monkeypatch.setattr(neighbors, "nearest", lambda x, centres: seen.append(len(x)) or np.zeros(len(x), int))
+    images = pd.DataFrame({"pixels": [bytes(range(48)) * 64] * 40})
+    fold = neighbors._partial_sums("pixels", 3, np.zeros((2, 3)))
+    (sums,) = fold(iter([images]))
+    assert max(seen) <= neighbors.POINTS_AT_A_TIME and sums["n"].tolist() == [40 * 1024, 0]
+    assert sums["s"][0].tolist() == np.frombuffer(bytes(range(48)) * 64 * 40, np.uint8).reshape(-1, 3).sum(0).tolist()
