@@ -197,3 +197,22 @@ def test_caption_model_gradients_match_finite_differences():
             assert abs(_numeric_grad(loss, p[name], idx) - g[idx]) < 1e-6, name
     total, _ = m.eval_sums(p, x, None)
     assert abs(total / 2 - loss()) < 1e-12
+
+
+class CountsRows:
+    """Counts the rows of each evaluation batch as its loss, squared, so that the sum tells how they came."""
+
+    def eval_sums(self, p, x, y):
+        return float(len(x) ** 2), 0.0
+
+    def penalty(self, p):
+        return 0.0
+
+
+def test_evaluation_unpacks_few_rows_at_a_time(spark):
+    n = 5 * TR.ROWS_AT_A_TIME
+    rows = spark.range(n).coalesce(1).select(F.lit("val").alias("split"), F.array(F.col("id").cast("double")).alias("x"), F.lit(0).alias("y"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (scores,) = TR.evaluate_many(rows, [CountsRows()], [{}])
+    assert scores["val"][0] == TR.ROWS_AT_A_TIME
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
