@@ -147,3 +147,26 @@ def test_an_author_without_a_vector_is_skipped():
     _, _, _, pooled = RM.model_input(batch, np.arange(3), "hybrid")
     assert np.array_equal(pooled, np.stack([known, zeros, zeros]))
     assert np.isfinite(RM.predict_rows(batch, RM.Tower.init(RM.input_width("hybrid")), "hybrid")).all()
+
+
+def test_a_block_gets_each_vector_once_however_many_ratings_use_it(spark):
+    ratings = spark.range(600).select(
+        F.col("id").cast("string").alias("rid"), (F.col("id") % 20).alias("uid"), (F.col("id") % 3).alias("bid"), F.lit(3.0).alias("y"))
+    blocks = RM.rating_blocks(ratings.where("rid != '7'"), ratings.where("rid = '7'"), "cf", 4, 600).cache()
+    vectors = [RM.packed_vectors(RM.init_vectors(spark.range(n), n), kind, 4) for kind, n in (("user", 20), ("book", 3))]
+    sent = RM.deliver(vectors[0].union(vectors[1]), blocks, 4).collect()
+    got = sorted((r.block, r.kind, int(i)) for r in sent for i in np.frombuffer(r.ids, np.int64))
+    held = sorted((b.block, kind, int(i)) for b in blocks.collect() for kind in ("user", "book") for i in np.frombuffer(b[kind], np.int64))
+    assert got == held and sum(kind == "user" for _, kind, _ in got) == 20
+    assert sum(len(b.y) // 8 for b in blocks.collect()) == 600
+
+
+def test_vectors_are_averaged_by_rows_and_kept_without_rows(spark):
+    def update(ids, values, weights):
+        vecs = np.repeat(np.array(values, np.float32)[:, None], RM.DIM, 1)
+        return "book", 0, np.array(ids, np.int64).tobytes(), vecs.tobytes(), np.array(weights, float).tobytes(), 0, 0.0
+
+    updates = spark.createDataFrame([update([1, 2], [1.0, 7.0], [1, 0]), update([1], [5.0], [3])],
+                                    "kind string, shard long, ids binary, vecs binary, weights binary, n long, sse double")
+    got = {r.id: set(r.vec) for r in RM.unpacked_vectors(RM.average_updates(updates), "book").collect()}
+    assert got == {1: {4.0}, 2: {7.0}}
