@@ -322,3 +322,14 @@ def test_multiclass_log_loss_matches_numpy(spark, sf01):
     got = {(r["collection"], r["split"]): r for r in plans.multiclass_log_loss_job(spark, sf01).collect()}
     assert got.keys() == want.keys()
     assert all(got[k].n == len(v) and abs(got[k].loss - np.mean(v)) <= 1e-9 * max(1, np.mean(v)) for k, v in want.items())
+
+
+def test_neighbours_of_bytes_are_those_of_their_numbers(spark):
+    rows = [(1, bytes([0, 255]), [0.0, 255.0]), (2, bytes([10, 250]), [10.0, 250.0]), (3, bytes([200, 3]), [200.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "id long, stored binary, numbers array<double>")
+
+    def nearest(col):
+        sides = (vectors.select(F.col("id").alias(f"{side}id"), F.col(col).alias(f"{side}vec")) for side in "qc")
+        return sorted(map(tuple, neighbors.block_knn(*sides, 2).collect()))
+
+    assert nearest("stored") == nearest("numbers") and len(nearest("stored")) == 6
