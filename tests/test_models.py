@@ -170,3 +170,20 @@ def test_vectors_are_averaged_by_rows_and_kept_without_rows(spark):
                                     "kind string, shard long, ids binary, vecs binary, weights binary, n long, sse double")
     got = {r.id: set(r.vec) for r in RM.unpacked_vectors(RM.average_updates(updates), "book").collect()}
     assert got == {1: {4.0}, 2: {7.0}}
+
+
+def test_blocks_of_one_task_share_a_vector_and_send_back_one_mean(spark):
+    ratings = spark.range(600).select(
+        F.col("id").cast("string").alias("rid"), (F.col("id") % 20).alias("uid"), (F.col("id") % 3).alias("bid"), F.lit(3.0).alias("y"))
+    blocks = RM.rating_blocks(ratings, ratings.limit(0), "cf", 4, 600).withColumn("task", F.lit(0).cast("long")).cache()
+    vectors = [RM.packed_vectors(RM.init_vectors(spark.range(n), n), kind, 4) for kind, n in (("user", 20), ("book", 3))]
+    sent = RM.deliver(vectors[0].union(vectors[1]), RM.shared_ids(blocks), 4).cache()
+    assert sorted(int(i) for r in sent.where("kind = 'book'").collect() for i in np.frombuffer(r.ids, np.int64)) == [0, 1, 2]
+
+    tower = RM.Tower.init(RM.input_width("cf"))
+    together = RM.epoch_updates(blocks, sent, tower, "cf", 1e-2, 16, 0, False, 4)
+    assert sorted(int(i) for r in together.where("kind = 'book'").collect() for i in np.frombuffer(r.ids, np.int64)) == [0, 1, 2]
+    apart = blocks.withColumn("task", F.col("block"))
+    alone = RM.epoch_updates(apart, RM.deliver(vectors[0].union(vectors[1]), RM.shared_ids(apart), 4), tower, "cf", 1e-2, 16, 0, False, 4)
+    one, other = ({r.id: r.vec for r in RM.unpacked_vectors(RM.average_updates(u), "book").collect()} for u in (together, alone))
+    assert one.keys() == other.keys() and all(np.allclose(one[i], other[i], atol=1e-6) for i in one)
