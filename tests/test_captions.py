@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import assert_same, duck
+from tomelab.operators import captioner as C
 from tomelab.operators import sequences as S
 from tomelab.plans import captions as plans
 from tomelab.sources.tables import load
@@ -59,3 +60,10 @@ def test_sequence_loss_matches_numpy(spark, sf01):
 def test_caption_token_baseline_matches_sql(spark, which, request):
     d = request.getfixturevalue(which)
     assert_same(plans.caption_token_baseline_job(spark, d), duck(d), plans.CAPTION_TOKEN_BASELINE_SQL, ["split"])
+
+
+def test_padding_is_not_scored():
+    model = C.CaptionModel(feature_dim=2, vocab_size=7, seq_len=6, word_dim=3, hidden=4)
+    tokens = np.array([[1, 3, 2, 0, 0, 0], [1, 4, 5, 6, 2, 0]])
+    scores, _ = model._forward(model.init_params(), np.ones((2, 2)), tokens)
+    assert scores.shape == (6, 7)

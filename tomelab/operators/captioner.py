@@ -56,27 +56,29 @@ class CaptionModel:
         for i in range(t):
             h = np.tanh(x[:, i] @ p["Wx"] + h @ p["Wh"] + p["b"])
             hs[:, i] = h
-        scores = hs @ p["W_vocab"] + p["b_vocab"]  # N, T, V
-        return scores, (inp, tgt, h0, x, hs)
+        mask = tgt != NULL
+        scores = hs[mask] @ p["W_vocab"] + p["b_vocab"]  # one row per target that isn't padding
+        return scores, (inp, tgt[mask], mask, h0, x, hs)
 
     @staticmethod
-    def _masked_ce(scores: np.ndarray, tgt: np.ndarray):
-        shifted = scores - scores.max(axis=2, keepdims=True)
-        logp = shifted - np.log(np.exp(shifted).sum(axis=2, keepdims=True))
-        mask = tgt != NULL
-        picked = np.take_along_axis(logp, tgt[:, :, None], axis=2)[:, :, 0]
-        return float(-(picked * mask).sum()), logp, mask
+    def _cross_entropy(scores: np.ndarray, tgt: np.ndarray) -> tuple[float, np.ndarray]:
+        """Summed loss and the probabilities of every word."""
+        shifted = scores - scores.max(axis=1, keepdims=True)
+        picked = shifted[np.arange(len(tgt)), tgt]
+        probs = np.exp(shifted, out=shifted)
+        total = probs.sum(axis=1, keepdims=True)
+        return float(np.log(total).sum() - picked.sum()), np.divide(probs, total, out=probs)
 
     def loss_and_grads(self, p: dict, x: np.ndarray, y: np.ndarray, rng=None):
         feats, tokens = self.split(x)
         n = len(x)
-        scores, (inp, tgt, h0, xe, hs) = self._forward(p, feats, tokens)
-        total, logp, mask = self._masked_ce(scores, tgt)
-        dscores = np.exp(logp)
-        np.put_along_axis(dscores, tgt[:, :, None], np.take_along_axis(dscores, tgt[:, :, None], axis=2) - 1.0, axis=2)
-        dscores *= mask[:, :, None] / n
-        g = {"W_vocab": np.einsum("nth,ntv->hv", hs, dscores), "b_vocab": dscores.sum(axis=(0, 1))}
-        dhs = dscores @ p["W_vocab"].T
+        scores, (inp, tgt, mask, h0, xe, hs) = self._forward(p, feats, tokens)
+        total, dscores = self._cross_entropy(scores, tgt)
+        dscores[np.arange(len(tgt)), tgt] -= 1.0
+        dscores /= n
+        g = {"W_vocab": hs[mask].T @ dscores, "b_vocab": dscores.sum(axis=0)}
+        dhs = np.zeros_like(hs)
+        dhs[mask] = dscores @ p["W_vocab"].T
         g["Wx"], g["Wh"], g["b"] = np.zeros_like(p["Wx"]), np.zeros_like(p["Wh"]), np.zeros_like(p["b"])
         dxe = np.zeros_like(xe)
         dh_next = np.zeros_like(h0)
@@ -97,8 +99,7 @@ class CaptionModel:
         """Summed per-caption loss and the number of correctly predicted (unmasked) next tokens."""
         feats, tokens = self.split(x)
         scores, (_, tgt, *_) = self._forward(p, feats, tokens)
-        total, logp, mask = self._masked_ce(scores, tgt)
-        return total, float(((logp.argmax(axis=2) == tgt) & mask).sum())
+        return self._cross_entropy(scores, tgt)[0], float((scores.argmax(axis=1) == tgt).sum())
 
     def generate(self, p: dict, feats: np.ndarray, max_length: int = 30) -> np.ndarray:
         """Greedy decoding from START for ``max_length`` steps (trimming after END is left to decoding)."""
