@@ -216,3 +216,13 @@ def test_evaluation_unpacks_few_rows_at_a_time(spark):
     (scores,) = TR.evaluate_many(rows, [CountsRows()], [{}])
     assert scores["val"][0] == TR.ROWS_AT_A_TIME
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_an_epoch_sends_one_model_per_core_however_many_parts_it_has(spark, monkeypatch):
+    seen = []
+    spec = N.NetSpec(kind="mlp", input_dim=2, hidden=(3,))
+    rows = spark.range(512).select(F.col("id").alias("row_id"), F.array(F.sin("id"), F.cos("id")).alias("x"), (F.col("id") % 2).cast("int").alias("y"))
+    monkeypatch.setattr(type(rows), "coalesce", lambda self, n, own=type(rows).coalesce: seen.append(n) or own(self, n))
+    cfg = TR.FitConfig(batch_size=4)
+    params, _ = TR.train_epoch(rows, [spec], [N.init_params(spec, 0)], [{}], [cfg], 0, 512, [0.01])
+    assert seen == [spark.sparkContext.defaultParallelism] and set(params[0]) == set(N.init_params(spec, 0))
