@@ -105,3 +105,15 @@ def test_year_scale_golden(spark):
     df = spark.createDataFrame([("1950",), ("2025",), ("1750",), ("",), ("19xx",)], "y string")
     got = [r[0] for r in df.select(year_scaled(F.col("y"))).collect()]
     assert got == [pytest.approx(150 / 223), 1.0, 0.0, 0.0, 0.0]
+
+
+def test_written_stage_tables_are_not_prepared_again(spark, sf001, monkeypatch):
+    stages = [plans.prepared_splits, plans.temporal_split_table, plans.author_ids_table, plans.feature_table]
+    before = [stage(spark, sf001).count() for stage in stages]
+
+    def again(*args, **kwargs):
+        raise AssertionError("prepared again")
+
+    for module, name in ((prep, "temporal_split"), (prep, "activity_filter"), (plans.features, "author_dense_ids"), (plans.features, "content_features")):
+        monkeypatch.setattr(module, name, again)
+    assert [stage(spark, sf001).count() for stage in stages] == before
