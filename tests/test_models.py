@@ -187,3 +187,17 @@ def test_blocks_of_one_task_share_a_vector_and_send_back_one_mean(spark):
     alone = RM.epoch_updates(apart, RM.deliver(vectors[0].union(vectors[1]), RM.shared_ids(apart), 4), tower, "cf", 1e-2, 16, 0, False, 4)
     one, other = ({r.id: r.vec for r in RM.unpacked_vectors(RM.average_updates(u), "book").collect()} for u in (together, alone))
     assert one.keys() == other.keys() and all(np.allclose(one[i], other[i], atol=1e-6) for i in one)
+
+
+def test_requests_for_vectors_are_answered_anew_each_epoch(spark):
+    ratings = spark.range(600).select(
+        F.col("id").cast("string").alias("rid"), (F.col("id") % 20).alias("uid"), (F.col("id") % 3).alias("bid"), F.lit(3.0).alias("y"))
+    blocks = RM.rating_blocks(ratings, ratings.limit(0), "cf", 4, 600).cache()
+    wanted = RM.requests(blocks, 4).repartition(4, "kind", "shard").cache()
+    for seed in (1, 2):
+        vectors = RM.packed_vectors(RM.init_vectors(spark.range(20), seed), "user", 4).cache()
+        sent = RM.answered(vectors, wanted)
+        assert "MapInPandas" not in sent._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        current = {r.id: r.vec for r in RM.unpacked_vectors(vectors, "user").collect()}
+        got = {r.id: r.vec for r in RM.unpacked_vectors(sent, "user").collect()}
+        assert got == current
