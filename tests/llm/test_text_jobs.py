@@ -169,6 +169,16 @@ def test_templates_that_share_a_leaf_are_told_apart(spark):
     assert got == {i: "" if i % 2 else t for i, t in enumerate(texts)}
 
 
+def test_many_templates_in_a_leaf_are_told_apart_like_few(spark):
+    rng = random.Random(9)
+    kinds = [[f"{w}{kind}" for w in rng.choices(WORDS, k=12)] for kind in "abcdefghijklmnopqrstuvwxy"]
+    texts = [" ".join(["we", "now", "offer", "you", *kind[:6], name, *kind[6:]]) for kind in kinds for name in ("Anna", "Otto")]
+    for some in (texts[:8], texts):
+        rows = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string")
+        got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(rows).collect()}
+        assert got == {i: "" if i % 2 else t for i, t in enumerate(some)}
+
+
 def test_copies_and_shared_passages_go_whole(spark):
     copied = "Dear all\n\nthe river market opens again in the summer morning\nBest wishes\nAnna"
     listed = "milk\nbread\nsalt\nold cheese\nred wine"

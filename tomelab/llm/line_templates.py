@@ -21,8 +21,6 @@ DEPTH = 4
 SIMILARITY = 0.7
 #: So many tokens in a row don't recur by chance, in one line or in several.
 PASSAGE = 6
-#: Lines of a part up to which its templates are taken out one by one; larger parts are split as well.
-SMALL_PART = 32
 
 
 def _document() -> Column:
@@ -66,9 +64,10 @@ def _merged_bodies(tokens: DataFrame) -> DataFrame:
     """``(leaf, body, template)`` for bodies that share a template with another body of their leaf.
 
     Each round takes one template out of every part of a leaf: the lines close to the part's
-    usual tokens.  A part without such lines mixes templates; it is split at the position
-    with the fewest different tokens, and so is what a template leaves of a large part, lest
-    the rounds grow with the templates.  It ends when every line has a template or is alone.
+    usual tokens.  The part's other lines are split by their token at one position.  Where
+    templates mix, their fixed positions hold about as many different tokens as there are
+    templates, while a variable field has a number of its own; so the first position with the
+    commonest number is taken.  It ends when every line has a template or is alone.
     """
     merged, left = None, write_stage(
         tokens.select("leaf", F.col("leaf").alias("part"), "body", "at", F.xxhash64("token").alias("token")), "template-tokens"
@@ -77,21 +76,19 @@ def _merged_bodies(tokens: DataFrame) -> DataFrame:
         usual = left.groupBy("part", "at", "token").count().groupBy("part", "at").agg(
             F.max_by("token", F.struct("count", "token")).alias("usual"), F.count("*").alias("different")
         )
-        close = left.join(usual, ["part", "at"]).groupBy("leaf", "part", "body").agg(
+        usual = write_stage(usual, "usual-tokens")
+        alike = usual.filter("different > 1").groupBy("part", "different").agg(F.count("*").alias("positions"), F.min("at").alias("at"))
+        splits = alike.groupBy("part").agg(F.max_by("at", F.struct("positions", -F.col("different"))).alias("split_at"))
+        close = left.join(usual.join(splits, "part"), ["part", "at"]).groupBy("leaf", "part", "body").agg(
             F.avg((F.col("token") == F.col("usual")).cast("int")).alias("share"),
-            F.min(F.when(F.col("different") > 1, F.struct("different", "at", "token"))).alias("split"),
+            F.max(F.when(F.col("at") == F.col("split_at"), F.col("token"))).alias("split"),
         )
         close = write_stage(close.withColumn("close", F.col("share") >= SIMILARITY), "template-shares")
-        groups = close.groupBy("part").agg(
-            F.min(F.when(F.col("close"), F.col("body"))).alias("template"), F.count_if("close").alias("alike"), F.count("*").alias("all")
-        )
-        shared = F.when(F.col("alike") > 1, F.col("template")).alias("template")
-        placed = close.join(groups.select("part", shared, (F.col("all") - F.col("alike") > SMALL_PART).alias("large")), "part")
+        groups = close.groupBy("part").agg(F.min(F.when(F.col("close"), F.col("body"))).alias("template"), F.count_if("close").alias("alike"))
+        placed = close.join(groups.select("part", F.when(F.col("alike") > 1, F.col("template")).alias("template")), "part")
         found = write_stage(placed.filter("close and template is not null").select("leaf", "body", "template"), "templates")
         merged = found if merged is None else merged.union(found)
-        rest = placed.filter("not close or template is null").select(
-            "leaf", "body", F.when(F.col("template").isNull() | F.col("large"), F.xxhash64("part", "split.token")).otherwise(F.col("part")).alias("part")
-        )
+        rest = placed.filter("not close or template is null").select("leaf", "body", F.xxhash64("part", "split").alias("part"))
         several = rest.groupBy("part").count().filter("count > 1").select("part")
         rest = write_stage(rest.join(several, "part", "left_semi"), "template-parts")
         if rest.isEmpty():
