@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from tomelab.functions.common import ARROW_ROWS
 from tomelab.llm import collocations
 
 DOCS = "doc_id long, text string, lang string, phrase string"
@@ -53,3 +54,17 @@ def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
 
 def test_no_documents_have_no_collocations(spark):
     assert collocations.top_collocations(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_tasks_hold_one_shard_at_a_time(spark, monkeypatch):
+    rows_at_once, write = {}, collocations.write_stage
+
+    def noted(df, name):
+        rows_at_once[name] = int(spark.conf.get(ARROW_ROWS))
+        return write(df, name)
+
+    before = int(spark.conf.get(ARROW_ROWS))
+    monkeypatch.setattr(collocations, "write_stage", noted)
+    collocations.frequent_phrases(spark.createDataFrame([(1, "old river, old river", "en", "x")], DOCS), 2)
+    assert rows_at_once["phrase-candidates"] == rows_at_once["frequent-phrases"] == 1
+    assert int(spark.conf.get(ARROW_ROWS)) == before

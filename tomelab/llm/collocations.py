@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tomelab.functions.common import rows_at_a_time
 from tomelab.llm.tasks import read_table, write_stage
 
 #: Text bytes of a shard, on average; a task holds one shard at a time.
@@ -97,7 +98,7 @@ class _Shard:
 
         A phrase is looked at only when the two phrases that lack its first or last word have passed.
         """
-        places = np.flatnonzero(self._ids)
+        places = np.flatnonzero(self._ids).astype(np.int32)
         found = self._hashes[self._ids[places]]
         for length in range(1, longest + 1):
             kept = keep(length, found)
@@ -140,10 +141,12 @@ def _candidates(shards: DataFrame, lengths: range, least: int, known: Bitmap | N
         def keep(length: int, hashes: np.ndarray) -> np.ndarray:
             if length < lengths.start:
                 return known.value.has(hashes)
-            distinct, at, times = np.unique(hashes, return_inverse=True, return_counts=True)
+            distinct, times = np.unique(hashes, return_counts=True)
             often = times > hidden
-            counted[length] = distinct[often], times[often]
-            return often[at]
+            distinct, times = counted[length] = distinct[often], times[often]
+            if not len(distinct):
+                return np.zeros(len(hashes), bool)
+            return distinct[np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)] == hashes
 
         for length, *_ in shard.phrases(lengths.stop - 1, keep):
             if length in lengths:
@@ -190,8 +193,11 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int = 5) -> tupl
     shards = shards.join(totals.select("lang", "total"), "lang")
     known, found = None, None
     for lengths in (range(1, 3), range(3, longest + 1)):
-        candidates = Bitmap(write_stage(_candidates(shards, lengths, least, known), "phrase-candidates"))
-        counted = write_stage(_counted(shards, lengths, least, known, candidates), "frequent-phrases")
+        with rows_at_a_time(documents.sparkSession, 1):  # a row is a whole shard
+            hashes = write_stage(_candidates(shards, lengths, least, known), "phrase-candidates")
+        candidates = Bitmap(hashes)
+        with rows_at_a_time(documents.sparkSession, 1):
+            counted = write_stage(_counted(shards, lengths, least, known, candidates), "frequent-phrases")
         found = counted if found is None else found.union(counted)
         known = Bitmap(counted.select("hash")) if known is None else known
     return found.drop("hash"), totals.select("lang", "n")
