@@ -58,6 +58,20 @@ def test_collaborative_model_beats_the_mean_on_planted_data(spark, tmp_path):
     assert history[-1][2] < history[0][2]
 
 
+def test_training_leaves_only_the_newest_and_the_best_epoch(spark, tmp_path):
+    # Made-up ratings.
+    rows = [(f"{i}-{j}", i, j, float(1 + (i * j) % 5)) for i in range(30) for j in range(12)]
+    df = spark.createDataFrame(rows, "rid string, uid long, bid long, y double")
+    older = tmp_path / "run" / "p0" / "e0"
+    older.mkdir(parents=True)
+    from tomelab.plans.models import fit_rating_model
+    history, best = fit_rating_model(spark, df.where("bid > 2"), df.where("bid <= 2"), str(tmp_path / "run"), "cf", epochs=5, batch_size=64)
+    written = {int(p.name) for p in (tmp_path / "run" / "p0").glob("epochs-*/*")}
+    assert len(history) == 5 and written == {best["epoch"], 4}
+    assert best["users"].count() == 30 and best["books"].count() == 12
+    assert older.is_dir()
+
+
 def test_unseen_candidates_and_top_n_rules(spark):
     # Made-up cohort, candidates and seen pairs.
     cohort = spark.createDataFrame([(1, "u1"), (2, "u2")], "rank int, user_id string")
